@@ -33,6 +33,48 @@ def floor_to(t: Column, step_micros: int) -> Column:
     return m - F.pmod(m, F.lit(step_micros))
 
 
+def pane_word_counts(rows: DataFrame, pane: int, tokenizer: Tokenizer = title_words,
+                     time_col: str = "article_written_at") -> DataFrame:
+    """``(pane, category, keyword, n)``: word occurrences per pane (start in micros)."""
+    t = F.col(time_col)
+    return (rows.select("category", floor_to(t, pane).alias("pane"),
+                        F.explode(tokenizer(F.col("title"))).alias("keyword"))
+            .groupBy("pane", "category", "keyword").agg(F.count(F.lit(1)).alias("n")))
+
+
+def fan_out_panes(panes: DataFrame, first_end_us: int | None, last_end_us: int | None, pane: int,
+                  slide: dt.timedelta, window: dt.timedelta = DAY,
+                  recent: dt.timedelta = RECENT, boost: int = 3) -> DataFrame:
+    """``(window_end, category, keyword, counts)`` from pane counts.
+
+    Each pane goes to the windows holding it (``end`` a multiple of ``slide``
+    with ``pane + pane_len <= end <= pane + window``), limited to ends in
+    ``[first_end_us, last_end_us]`` when given; a pane within ``recent`` of an
+    end counts ``boost`` times there.
+    """
+    slide_us, window_us, recent_us = _micros(slide), _micros(window), _micros(recent)
+    lo = (F.col("pane") + F.lit(pane + slide_us - 1)) - F.pmod(
+        F.col("pane") + F.lit(pane + slide_us - 1), F.lit(slide_us))
+    hi = (F.col("pane") + F.lit(window_us)) - F.pmod(F.col("pane") + F.lit(window_us), F.lit(slide_us))
+    if first_end_us is not None:
+        lo = F.greatest(F.lit(first_end_us), lo)
+    if last_end_us is not None:
+        hi = F.least(F.lit(last_end_us), hi)
+    fanned = (panes.where(lo <= hi)
+              .select("category", "keyword", "n", "pane",
+                      F.explode(F.sequence(lo, hi, F.lit(slide_us))).alias("end_us")))
+    weight = F.when(F.col("pane") >= F.col("end_us") - F.lit(recent_us), F.lit(boost)).otherwise(1)
+    return (fanned.groupBy("end_us", "category", "keyword")
+            .agg(F.sum(F.col("n") * weight).cast("long").alias("counts"))
+            .select(F.timestamp_micros("end_us").alias("window_end"), "category", "keyword",
+                    "counts"))
+
+
+def pane_length(window: dt.timedelta, slide: dt.timedelta, recent: dt.timedelta) -> int:
+    """Pane length in micros: the largest step that all three durations share."""
+    return math.gcd(_micros(window), _micros(slide), _micros(recent))
+
+
 def sliding_word_counts(news: DataFrame, first_end: dt.datetime | str, last_end: dt.datetime | str,
                         slide: dt.timedelta, window: dt.timedelta = DAY,
                         recent: dt.timedelta = RECENT, boost: int = 3,
@@ -42,25 +84,10 @@ def sliding_word_counts(news: DataFrame, first_end: dt.datetime | str, last_end:
     to ``last_end`` (multiples of ``slide`` since the epoch), both included.
     """
     first_end, last_end = to_instant(first_end), to_instant(last_end)
-    pane = math.gcd(_micros(window), _micros(slide), _micros(recent))
-    slide_us, window_us, recent_us = _micros(slide), _micros(window), _micros(recent)
+    pane = pane_length(window, slide, recent)
     t = F.col(time_col)
     rows = news.where((t >= ts_lit(first_end - window)) & (t < ts_lit(last_end)))
-    panes = (rows.select("category", floor_to(t, pane).alias("pane"),
-                         F.explode(tokenizer(F.col("title"))).alias("keyword"))
-             .groupBy("pane", "category", "keyword").agg(F.count(F.lit(1)).alias("n")))
+    panes = pane_word_counts(rows, pane, tokenizer, time_col)
     first_us = int(first_end.timestamp() * _MICROS)
     last_us = int(last_end.timestamp() * _MICROS)
-    # Ends E holding the pane: pane + pane_len <= E <= pane + window.
-    lo = F.greatest(F.lit(first_us), (F.col("pane") + F.lit(pane + slide_us - 1))
-                    - F.pmod(F.col("pane") + F.lit(pane + slide_us - 1), F.lit(slide_us)))
-    hi = F.least(F.lit(last_us), (F.col("pane") + F.lit(window_us))
-                 - F.pmod(F.col("pane") + F.lit(window_us), F.lit(slide_us)))
-    fanned = (panes.where(lo <= hi)
-              .select("category", "keyword", "n", "pane",
-                      F.explode(F.sequence(lo, hi, F.lit(slide_us))).alias("end_us")))
-    weight = F.when(F.col("pane") >= F.col("end_us") - F.lit(recent_us), F.lit(boost)).otherwise(1)
-    return (fanned.groupBy("end_us", "category", "keyword")
-            .agg(F.sum(F.col("n") * weight).cast("long").alias("counts"))
-            .select(F.timestamp_micros("end_us").alias("window_end"), "category", "keyword",
-                    "counts"))
+    return fan_out_panes(panes, first_us, last_us, pane, slide, window, recent, boost)
