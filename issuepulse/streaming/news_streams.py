@@ -123,7 +123,12 @@ class BoardWriter:
             F.max(F.when(F.col("batch_id") <= batch_id, F.col("pane"))).alias("now")).first()
         if bounds["now"] is None or bounds["now"] == bounds["before"]:
             return
-        first_end = (bounds["before"] + self.pane + 1) if bounds["before"] is not None else None
+        slide_us = int(self.slide.total_seconds() * 1_000_000)
+        first_end = None
+        if bounds["before"] is not None:
+            # The first window end after the last one an earlier batch emitted.
+            emitted = bounds["before"] + self.pane
+            first_end = (emitted // slide_us + 1) * slide_us
         last_end = bounds["now"] + self.pane
         window_us = int(self.window.total_seconds() * 1_000_000)
         recent_panes = panes.where(F.col("batch_id") <= batch_id)
