@@ -1,6 +1,6 @@
 """Feed pages to news rows: landing choice, page checks, items, slot filter.
 
-Every page is judged by expressions over its item list, without exploding it;
+Every page is checked by expressions over its item list, without exploding it;
 only accepted pages are exploded into one row per item. The first rule a
 page breaks is its quarantine reason:
 
@@ -29,7 +29,7 @@ def earliest_landings(pages: DataFrame) -> DataFrame:
     return first.select("_p.*")
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def check_pages(pages: DataFrame) -> DataFrame:
     """Pages plus ``items`` (the decoded list) and ``reason`` (null if accepted)."""
     decoded = pages.withColumn("_d", feed.decoded_body(F.col("body")))
     items = feed.section_items(F.col("_d.result"), F.col("category_code"))
@@ -70,26 +70,26 @@ def items_to_news(items: DataFrame, categories: DataFrame, base_url: str = feed.
     return rows.select(*NEWS_COLUMNS)
 
 
-def strict_batch(judged: DataFrame, categories: DataFrame) -> DataFrame:
+def strict_batch(checked: DataFrame, categories: DataFrame) -> DataFrame:
     """News rows of accepted pages: every in-slot item."""
-    accepted = page_items(judged.where(F.col("reason").isNull()))
+    accepted = page_items(checked.where(F.col("reason").isNull()))
     return items_to_news(accepted.where(F.col("in_slot")), categories)
 
 
-def rejected_pages(judged: DataFrame) -> DataFrame:
+def rejected_pages(checked: DataFrame) -> DataFrame:
     """``(page_key, category_code, scrap_time, fetched_at, reason)`` of rejected pages."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return checked.where(F.col("reason").isNotNull()).select(
         "page_key", "category_code", "scrap_time", "fetched_at", "reason")
 
 
-def lenient_split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def lenient_split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Items of decodable pages, split into kept in-slot items and dropped items.
 
     A page is rejected only when it cannot be decoded; otherwise an item is
     dropped when its ``serviceTime`` is invalid, or when it is inside the slot
     and lacks a required key.
     """
-    decodable = judged.where(~F.col("reason").isin("body_not_json", "section_missing")
+    decodable = checked.where(~F.col("reason").isin("body_not_json", "section_missing")
                              | F.col("reason").isNull())
     items = page_items(decodable)
     complete = feed.has_required_keys(F.col("item"))

@@ -20,7 +20,7 @@ listed AS (
          END AS items
   FROM decoded
 ),
-judged AS (
+checked AS (
   SELECT *,
     CASE WHEN airs IS NULL THEN 'body_not_json'
          WHEN items IS NULL THEN 'section_missing'
@@ -39,7 +39,7 @@ judged AS (
 items AS (
   SELECT page_key, category_code, scrap_time, fetched_at, reason,
          unnest(items) AS item, unnest(range(len(items))) AS position
-  FROM judged WHERE items IS NOT NULL
+  FROM checked WHERE items IS NOT NULL
 ),
 timed AS (
   SELECT *,

@@ -20,7 +20,7 @@ listed AS (
          END AS items
   FROM decoded
 ),
-judged AS (
+checked AS (
   SELECT *,
     CASE WHEN airs IS NULL THEN 'body_not_json'
          WHEN items IS NULL THEN 'section_missing'
@@ -38,4 +38,4 @@ judged AS (
 )
 SELECT page_key, category_code, timezone('UTC', scrap_time) AS scrap_time,
        timezone('UTC', fetched_at) AS fetched_at, reason
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.operators.ingest import (earliest_landings, items_to_news, judge_pages,
+from issuepulse.operators.ingest import (earliest_landings, items_to_news, check_pages,
                                          lenient_split, page_items, rejected_pages, strict_batch)
 from issuepulse.session import run_folder
 from issuepulse.sources.schemas import NEWS_COLUMNS
@@ -22,27 +22,27 @@ from issuepulse.sources.sinks import append_news, write_table
 from issuepulse.sources.tables import read_table
 
 
-def judged_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First landing of every page, decoded and judged, cut from its lineage.
+def checked_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First landing of every page, decoded and checked, cut from its lineage.
 
     The checkpoint (in the shared checkpoint folder) lets the batch, the
     quarantine and the append read the decoded pages without decoding twice,
     and survives the loss of executors.
     """
     pages = read_table(spark, tables_dir, "feed_pages")
-    return judge_pages(earliest_landings(pages)).checkpoint()
+    return check_pages(earliest_landings(pages)).checkpoint()
 
 
 def feed_ingest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The news rows of the accepted pages (no writes)."""
-    judged = judge_pages(earliest_landings(read_table(spark, tables_dir, "feed_pages")))
-    return strict_batch(judged, read_table(spark, tables_dir, "categories"))
+    checked = check_pages(earliest_landings(read_table(spark, tables_dir, "feed_pages")))
+    return strict_batch(checked, read_table(spark, tables_dir, "categories"))
 
 
 def feed_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(page_key, category_code, scrap_time, fetched_at, reason)`` per rejected page."""
     pages = read_table(spark, tables_dir, "feed_pages")
-    return rejected_pages(judge_pages(earliest_landings(pages)))
+    return rejected_pages(check_pages(earliest_landings(pages)))
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str, news_table: str | None = None,
@@ -53,9 +53,9 @@ def feed_ingest(spark: SparkSession, tables_dir: str, news_table: str | None = N
     checkpoint folder. An empty batch appends nothing.
     """
     out = run_folder(spark, "feed_ingest")
-    judged = judged_landings(spark, tables_dir)
-    batch = strict_batch(judged, read_table(spark, tables_dir, "categories")).checkpoint()
-    write_table(rejected_pages(judged), quarantine or os.path.join(out, "rejects"))
+    checked = checked_landings(spark, tables_dir)
+    batch = strict_batch(checked, read_table(spark, tables_dir, "categories")).checkpoint()
+    write_table(rejected_pages(checked), quarantine or os.path.join(out, "rejects"))
     append_news(batch, news_table or os.path.join(out, "news"))
     return batch
 
@@ -69,10 +69,10 @@ def feed_ingest_lenient(spark: SparkSession, tables_dir: str, news_table: str |
     """
     out = run_folder(spark, "feed_ingest_lenient")
     quarantine = quarantine or os.path.join(out, "quarantine")
-    judged = judged_landings(spark, tables_dir)
-    kept, dropped = lenient_split(judged)
+    checked = checked_landings(spark, tables_dir)
+    kept, dropped = lenient_split(checked)
     batch = items_to_news(kept, read_table(spark, tables_dir, "categories")).checkpoint()
-    undecodable = rejected_pages(judged).where(F.col("reason").isin("body_not_json", "section_missing"))
+    undecodable = rejected_pages(checked).where(F.col("reason").isin("body_not_json", "section_missing"))
     write_table(undecodable, os.path.join(quarantine, "pages"))
     write_table(dropped, os.path.join(quarantine, "items"))
     append_news(batch, news_table or os.path.join(out, "news"))
@@ -82,7 +82,7 @@ def feed_ingest_lenient(spark: SparkSession, tables_dir: str, news_table: str |
 def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item of every distinct decodable page, with position and slot test."""
     pages = read_table(spark, tables_dir, "feed_pages").distinct()
-    items = page_items(judge_pages(pages))
+    items = page_items(check_pages(pages))
     def value(key):
         return F.try_element_at(F.col("item"), F.lit(key))
 
@@ -102,6 +102,6 @@ def news_append(spark: SparkSession, tables_dir: str, news_table: str | None = N
     if news_table is None:
         news_table = os.path.join(run_folder(spark, "news_append"), "news")
         append_news(read_table(spark, tables_dir, "news"), news_table)
-    judged = judged_landings(spark, tables_dir)
-    append_news(strict_batch(judged, read_table(spark, tables_dir, "categories")), news_table)
+    checked = checked_landings(spark, tables_dir)
+    append_news(strict_batch(checked, read_table(spark, tables_dir, "categories")), news_table)
     return spark.read.parquet(news_table).select(*NEWS_COLUMNS, "written_date")

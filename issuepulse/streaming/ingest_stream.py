@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.operators.ingest import (earliest_landings, judge_pages, rejected_pages,
+from issuepulse.operators.ingest import (earliest_landings, check_pages, rejected_pages,
                                          strict_batch)
 from issuepulse.session import run_folder
 from issuepulse.sources.schemas import NEWS_COLUMNS
@@ -46,13 +46,13 @@ class IngestBatch:
             seen = (spark.read.schema(KEYS_SCHEMA).parquet(self.keys_path)
                     .where(F.col("batch_id") < batch_id).select("page_key"))
             first = first.join(seen, "page_key", "left_anti")
-        judged = judge_pages(first).checkpoint()
+        checked = check_pages(first).checkpoint()
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        (judged.select("page_key", tag).write.mode("overwrite").partitionBy("batch_id")
+        (checked.select("page_key", tag).write.mode("overwrite").partitionBy("batch_id")
          .parquet(self.keys_path))
-        (rejected_pages(judged).select("*", tag).write.mode("overwrite").partitionBy("batch_id")
+        (rejected_pages(checked).select("*", tag).write.mode("overwrite").partitionBy("batch_id")
          .parquet(self.rejects_path))
-        rows = with_written_date(strict_batch(judged, self.categories)).select("*", tag)
+        rows = with_written_date(strict_batch(checked, self.categories)).select("*", tag)
         (rows.write.mode("overwrite").partitionBy("batch_id", "written_date")
          .parquet(self.news_path))
 

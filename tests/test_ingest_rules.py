@@ -6,7 +6,7 @@ The pages, article ids and publishers below are made up for the test.
 import datetime as dt
 import json
 
-from issuepulse.operators.ingest import earliest_landings, judge_pages, lenient_split, strict_batch
+from issuepulse.operators.ingest import earliest_landings, check_pages, lenient_split, strict_batch
 from issuepulse.sources.schemas import CATEGORIES, FEED_PAGES
 
 UTC = dt.timezone.utc
@@ -37,15 +37,15 @@ def categories(spark):
 
 
 def reasons(spark, entries):
-    judged = judge_pages(pages(spark, entries))
-    return {r.page_key: r.reason for r in judged.collect()}
+    checked = check_pages(pages(spark, entries))
+    return {r.page_key: r.reason for r in checked.collect()}
 
 
 def test_slot_edges(spark):
     items = [item(START_MS, articleId="a"), item(START_MS + 1, articleId="b"),
              item(END_MS, articleId="c"), item(END_MS + 1, articleId="d"),
              item(str(END_MS - 5), articleId="e")]
-    batch = strict_batch(judge_pages(pages(spark, [("p", body(items))])), categories(spark))
+    batch = strict_batch(check_pages(pages(spark, [("p", body(items))])), categories(spark))
     assert sorted(r.id for r in batch.collect()) == ["b", "c", "e"]
 
 
@@ -72,7 +72,7 @@ def test_page_reasons_in_order(spark):
 
 def test_accepted_rows_and_nulls(spark):
     entries = [("p", body([item(END_MS, title=None, articleId="x", officeId="001")]))]
-    row = strict_batch(judge_pages(pages(spark, entries)), categories(spark)).first()
+    row = strict_batch(check_pages(pages(spark, entries)), categories(spark)).first()
     assert row.title is None and row.category == "정치" and row.hits == 0
     assert row.url == "https://news.example.com/article/001/x"
     assert row.article_written_at == SLOT.replace(tzinfo=None)
@@ -82,7 +82,7 @@ def test_earliest_landing_wins(spark):
     first = body([item(END_MS, articleId="first")])
     later = body([item(END_MS, articleId="later")])
     landed = pages(spark, [("p", first), ("p", later)])
-    batch = strict_batch(judge_pages(earliest_landings(landed)), categories(spark))
+    batch = strict_batch(check_pages(earliest_landings(landed)), categories(spark))
     assert [r.id for r in batch.collect()] == ["first"]
 
 
@@ -90,6 +90,6 @@ def test_lenient_keeps_good_items(spark):
     items = [item(END_MS, articleId="good"), item("N/A", articleId="bad_time"),
              item(END_MS, articleId="no_summary", summary=...),
              item(START_MS, articleId="outside", summary=...)]
-    kept, dropped = lenient_split(judge_pages(pages(spark, [("p", body(items))])))
+    kept, dropped = lenient_split(check_pages(pages(spark, [("p", body(items))])))
     assert [r.item["articleId"] for r in kept.collect()] == ["good"]
     assert sorted(r.reason for r in dropped.collect()) == ["bad_service_time", "missing_field"]

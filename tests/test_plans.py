@@ -1,5 +1,7 @@
 """The physical plans keep the properties the jobs are designed for."""
 
+import re
+
 from issuepulse.plans import boards, trends
 from tests.conftest import tables_dir
 
@@ -17,7 +19,7 @@ def test_board_pushes_time_bounds_and_prunes_columns(spark, capsys):
     assert "PushedFilters: [IsNotNull(article_written_at), GreaterThanOrEqual(article_written_at" in plan
     assert "LessThan(article_written_at" in plan
     assert "ReadSchema: struct<title:string,article_written_at:timestamp,category:string>" in plan
-    assert plan.count("Scan parquet") == 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
 
 
 def test_board_has_no_python_and_a_partial_top_k(spark, capsys):

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from issuepulse.operators.ingest import earliest_landings, judge_pages, strict_batch
+from issuepulse.operators.ingest import earliest_landings, check_pages, strict_batch
 from issuepulse.operators.keywords import rank_counts
 from issuepulse.operators.sliding import sliding_word_counts
 from issuepulse.operators.trends import daily_search_volume
@@ -71,7 +71,7 @@ def test_feed_ingest_stream_equals_batch_across_restart(spark, tmp_path):
     land(landing, "feed_pages", late, 2)
     streamed = feed_ingest_stream(spark, landing, out)
     pages = read_table(spark, SMALL, "feed_pages")
-    batch = strict_batch(judge_pages(earliest_landings(pages)), read_table(spark, SMALL, "categories"))
+    batch = strict_batch(check_pages(earliest_landings(pages)), read_table(spark, SMALL, "categories"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
