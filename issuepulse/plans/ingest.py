@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from issuepulse.operators.ingest import (earliest_landings, items_to_news, check_pages,
                                          lenient_split, page_items, rejected_pages, strict_batch)
-from issuepulse.session import run_folder
+from issuepulse.session import run_folder, shared_folder
 from issuepulse.sources.schemas import NEWS_COLUMNS
 from issuepulse.sources.sinks import append_news, write_table
 from issuepulse.sources.tables import read_table
@@ -29,6 +29,7 @@ def checked_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine and the append read the decoded pages without decoding twice,
     and survives the loss of executors.
     """
+    shared_folder(spark)
     pages = read_table(spark, tables_dir, "feed_pages")
     return check_pages(earliest_landings(pages)).checkpoint()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from issuepulse.operators.ingest import (earliest_landings, check_pages, rejected_pages,
                                          strict_batch)
-from issuepulse.session import run_folder
+from issuepulse.session import run_folder, shared_folder
 from issuepulse.sources.schemas import NEWS_COLUMNS
 from issuepulse.sources.schemas import NEWS
 from issuepulse.sources.sinks import with_written_date
@@ -60,6 +60,7 @@ class IngestBatch:
 def start_feed_ingest(spark: SparkSession, landing_dir: str, categories: DataFrame, out: str,
                       trigger: str = "10 minutes", max_files_per_trigger: int | None = None):
     """Start the ingest stream over feed pages landing in ``landing_dir``."""
+    shared_folder(spark)
     pages = stream_table(spark, landing_dir, "feed_pages", max_files_per_trigger)
     return (pages.writeStream.foreachBatch(IngestBatch(out, categories))
             .option("checkpointLocation", os.path.join(out, "checkpoint"))

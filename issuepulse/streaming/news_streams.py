@@ -108,19 +108,28 @@ class BoardWriter:
         self.slide, self.window, self.recent = slide, window, recent
         self.pane = pane_length(window, slide, recent)
 
-    PANES = "pane BIGINT, category STRING, keyword STRING, n BIGINT, batch_id BIGINT"
+    PANES = "pane BIGINT, category STRING, keyword STRING, n BIGINT, pane_day DATE, batch_id BIGINT"
+    PROGRESS = "last_pane BIGINT, batch_id BIGINT"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         panes_path = os.path.join(self.out, "panes")
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .partitionBy("batch_id").parquet(panes_path))
-        panes = spark.read.schema(self.PANES).parquet(panes_path)
-        bounds = panes.agg(
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("pane"))).alias("before"),
-            F.max(F.when(F.col("batch_id") <= batch_id, F.col("pane"))).alias("now")).first()
+        progress_path = os.path.join(self.out, "progress")
+        last = batch.agg(F.max("pane")).first()[0]
+        if last is None:
+            return
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        # Pane counts are small; one file per day keeps the pane folders compact.
+        (batch.select("*", F.to_date(F.timestamp_micros("pane")).alias("pane_day"), tag)
+         .repartition("pane_day")
+         .write.mode("overwrite").partitionBy("pane_day", "batch_id").parquet(panes_path))
+        # One small row per batch records the latest pane it closed.
+        (spark.createDataFrame([(int(last), batch_id)], self.PROGRESS)
+         .write.mode("overwrite").partitionBy("batch_id").parquet(progress_path))
+        progress = spark.read.schema(self.PROGRESS).parquet(progress_path)
+        bounds = progress.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("last_pane"))).alias("before"),
+            F.max(F.when(F.col("batch_id") <= batch_id, F.col("last_pane"))).alias("now")).first()
         if bounds["now"] is None or bounds["now"] == bounds["before"]:
             return
         slide_us = int(self.slide.total_seconds() * 1_000_000)
@@ -131,12 +140,17 @@ class BoardWriter:
             first_end = (emitted // slide_us + 1) * slide_us
         last_end = bounds["now"] + self.pane
         window_us = int(self.window.total_seconds() * 1_000_000)
+        panes = spark.read.schema(self.PANES).parquet(panes_path)
         recent_panes = panes.where(F.col("batch_id") <= batch_id)
         if first_end is not None:
-            # Only panes inside some window being emitted are read.
-            recent_panes = recent_panes.where(F.col("pane") >= first_end - window_us - self.pane)
-        counts = fan_out_panes(recent_panes, first_end, last_end, self.pane, self.slide,
-                               self.window, self.recent)
+            # Only panes inside some window being emitted are read; the day
+            # bound prunes the pane folders to the last day or two.
+            lower = first_end - window_us - self.pane
+            lower_day = dt.datetime.fromtimestamp(lower / 1_000_000, dt.timezone.utc).date()
+            recent_panes = recent_panes.where((F.col("pane_day") >= F.lit(lower_day))
+                                              & (F.col("pane") >= lower))
+        counts = fan_out_panes(recent_panes.select("pane", "category", "keyword", "n"), first_end,
+                               last_end, self.pane, self.slide, self.window, self.recent)
         board = rank_counts(counts, self.top, keys=("window_end", "category"))
         (board.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .sortWithinPartitions("window_end", "category", "rank")
