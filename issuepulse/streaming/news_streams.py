@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from issuepulse.functions.text import normalise_query
+from issuepulse.functions.text import normalise_query, title_words
 from issuepulse.functions.timefns import DAY, RECENT, SLOT
 from issuepulse.operators.keywords import rank_counts
 from issuepulse.operators.sliding import fan_out_panes, pane_length, pane_word_counts
@@ -161,7 +161,6 @@ class BoardWriter:
 def board_panes(news: DataFrame, lateness: str = LATENESS,
                 pane: int = 10 * 60 * 1_000_000) -> DataFrame:
     """Closed ten-minute panes of word counts: ``(pane, category, keyword, n)``."""
-    from issuepulse.functions.text import title_words
     words = (news.where(F.col("article_written_at").isNotNull())
              .withWatermark("article_written_at", lateness)
              .select("category", "article_written_at",
