@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import mix, text_slices, word_hashes
+from issuepulse.llm.common import mix, saved, text_slices, word_hashes
 from issuepulse.sources.tables import read_table
 
 SEED_WORDS = 4
@@ -194,6 +194,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return reduce(DataFrame.union, found)
 
 
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a test item."""
+    key = F.xxhash64(text_col)
+    leaks = leaked_items(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), benchmark)
+    # Saved, so that Spark knows its size before it plans the join.
+    keys = saved(leaks.select(F.col("doc_id").alias("leak_key")).distinct(), "leaking_texts")
+    return docs.join(keys, key == F.col("leak_key"), "left_anti")
+
+
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its alignment score."""
     return leaked_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

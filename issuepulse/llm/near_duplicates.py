@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuepulse.llm.common import mix, saved, text_slices, word_hashes
@@ -194,6 +194,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.col("doc_id").eqNullSafe(group_id).alias("kept"))
 
 
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of exact and near copies: that of the smallest id.
+
+    Documents with a null or empty text all stay. Of rows equal in id and text one stays.
+    """
+    groups = text_groups(docs, text_col)
+    key = text_key(F.col(text_col)).alias("near_copy_key")
+    members = (docs.select(F.col(id_col).alias("near_copy_id"), key).where("near_copy_key is not null")
+               .join(groups.withColumnRenamed("text_key", "near_copy_key"), "near_copy_key", "left"))
+    first = F.min(F.struct(F.isnull("near_copy_id").alias("no_id"), "near_copy_id", "near_copy_key")).alias("first")
+    kept = saved(members.groupBy(F.coalesce("component", "near_copy_key").alias("label")).agg(first)
+                 .select("first.near_copy_id", "first.near_copy_key"), "near_copy_kept")
+    same = Window.partitionBy("row_key", F.col(id_col)).orderBy(F.lit(0))
+    keyed = docs.withColumn("row_key", key)
+    chosen = keyed.join(kept, (F.col("row_key") == F.col("near_copy_key"))
+                        & F.col(id_col).eqNullSafe(F.col("near_copy_id")), "left_semi")
+    chosen = chosen.withColumn("row_no", F.row_number().over(same)).where("row_no = 1")
+    return chosen.select(*docs.columns).union(keyed.where("row_key is null").select(*docs.columns))
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of exact and near copies that every document belongs to."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
