@@ -8,8 +8,9 @@ likely copies together, and the Jaccard similarity of the full shingle sets deci
 
 Members of a band are not compared all with all. Each is compared with the band's hubs:
 the text that shares most bands with others, as an original among its edited copies
-does, and one more picked by hash. Only where a band still holds texts of different
-groups are those compared with each other, so no link between groups is missed.
+does, and one more picked by hash. Where a band then still holds texts of different
+groups, these are compared in blocks that pass on only which groups belong together, so
+no link between groups is missed and no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MIN_SIMILARITY = 0.8
 # Two texts of similarity 0.8 share at least one of 32 bands of 7 registers in all but
 # five of ten thousand cases; at 0.4 they do in one of twenty.
 BANDS, BAND_ROWS = 32, 7
+# Texts of different groups are compared in blocks of about this many.
+BLOCK_TEXTS = 400
 
 
 def weighted_shingles(texts: list[str], k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,13 +114,15 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Half of the hash is enough to compare two sets: for texts of ten thousand words, one
+    # shingle in forty pairs of texts is taken for another.
     for batch in batches:
         for part in text_slices(batch["text"]):
             texts = batch["text"].iloc[part].tolist()
             text, shingle, _ = weighted_shingles(texts)
             ends = np.cumsum(np.bincount(text, minlength=len(texts)))[:-1]
             yield pd.DataFrame({"text_key": batch["text_key"].iloc[part].to_numpy(),
-                                "shingles": np.split(shingle.astype(np.int64), ends)})
+                                "shingles": np.split(shingle.astype(np.uint32).view(np.int32), ends)})
 
 
 def text_key(text: Column) -> Column:
@@ -133,6 +138,33 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(common >= MIN_SIMILARITY * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
 
 
+def _groups_that_meet(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of groups with two texts in the block that have the least similarity or more."""
+    low, high = block["own"] == block["low"], block["own"] == block["high"]
+    one, other = block[low], block[high]
+    code = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True)[1]
+    ends = np.cumsum([len(x) for x in block["shingles"]])
+    text = np.repeat(np.arange(len(block)), np.diff(ends, prepend=0))
+    common = np.zeros((len(one), len(other)), dtype=np.float32)
+    several = np.flatnonzero(np.bincount(code) > 1)
+    row_of = [np.cumsum(side.to_numpy()) - 1 for side in (low, high)]
+    for start in range(0, len(several), 8192):  # a part of the shingles at a time bounds the memory
+        place = np.full(code.max() + 1, -1)
+        part = several[start:start + 8192]
+        place[part] = np.arange(len(part))
+        here = place[code] >= 0
+        held = [np.zeros((n, len(part)), dtype=np.float32) for n in (len(one), len(other))]
+        for side, row, matrix in zip((low, high), row_of, held):
+            mine = here & side.to_numpy()[text]
+            matrix[row[text[mine]], place[code[mine]]] = 1
+        common += held[0] @ held[1].T
+    n_one, n_other = (x["shingles"].map(len).to_numpy() for x in (one, other))
+    a, b = one["component"].to_numpy(), other["component"].to_numpy()
+    near = common >= MIN_SIMILARITY * (n_one[:, None] + n_other[None, :] - common)
+    x, y = np.nonzero(near & (a[:, None] != b[None, :]))
+    return pd.DataFrame({"a": np.minimum(a[x], b[y]), "b": np.maximum(a[x], b[y])}).drop_duplicates()
+
+
 def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -152,23 +184,25 @@ def text_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.min(F.struct(F.xxhash64("band", "text_key").alias("h"), "text_key"))["text_key"].alias("other"))
     pairs = (shared.join(hubs, "band").select("text_key", F.explode(F.array("densest", "other")).alias("hub"))
              .where("text_key <> hub").select(*_pairs(F.col("text_key"), F.col("hub"))).distinct())
-    pairs = saved(pairs, "near_copy_pairs")
     wanted = shared.select("text_key").distinct()
     sets = saved(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-                 .mapInPandas(_shingle_sets, "text_key long, shingles array<long>"), "near_copy_shingles")
+                 .mapInPandas(_shingle_sets, "text_key long, shingles array<int>"), "near_copy_shingles")
     links = saved(_verified(pairs, sets), "near_copy_links")
     groups = connected_components(links)
-    # Bands that still hold several groups: compare their members across groups.
-    member = (shared.select("band", "text_key")
+    # Bands that still hold several groups. Those with the same densest text are taken
+    # together, as they hold much the same texts.
+    member = (shared.select("band", "text_key").join(hubs.select("band", "densest"), "band")
               .join(groups.withColumnRenamed("node", "text_key"), "text_key", "left")
               .withColumn("component", F.coalesce("component", "text_key")))
     mixed = member.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    member = saved(member.join(mixed.select("band"), "band", "left_semi"), "near_copy_rest")
-    other = member.select("band", F.col("text_key").alias("other_key"), F.col("component").alias("other_component"))
-    rest = (member.join(other, "band").where("component < other_component")
-            .select(*_pairs(F.col("text_key"), F.col("other_key"))).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = saved(_verified(rest, sets), "near_copy_links")
+    member = saved(member.join(mixed.select("band"), "band", "left_semi")
+                   .select("densest", "text_key", "component").distinct(), "near_copy_rest")
+    blocks = member.groupBy("densest").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("text_key"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = member.join(blocks, "densest").select("densest", "text_key", "component", own.alias("own"), other.alias("other"))
+    more = saved(placed.join(sets, "text_key").select(
+        "densest", "component", "shingles", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .groupBy("densest", "low", "high").applyInPandas(_groups_that_meet, "a long, b long").distinct(), "near_copy_links")
     if more.isEmpty():
         return groups.select(F.col("node").alias("text_key"), "component")
     return connected_components(links.union(more)).select(F.col("node").alias("text_key"), "component")
