@@ -1,9 +1,10 @@
 """Feed-page decoding rules as Spark expressions.
 
 A landed page body is JSON whose ``airsResult`` field is itself a JSON string
-``{"result": {"<section code>": [item, ...]}}``. Items are decoded as string
-maps, which keeps a missing key apart from a key holding JSON null, and keeps
-numbers as their text, so ``serviceTime`` given as a number or as a digit
+``{"result": {"<section code>": [item, ...]}}``. Sections and items are first read
+as their JSON text, so a fault in one leaves the others readable. Items become
+string maps, which keeps a missing key apart from a key holding JSON null, and
+keeps numbers as their text, so ``serviceTime`` given as a number or as a digit
 string reads the same.
 """
 
@@ -12,31 +13,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OUTER = "struct<airsResult: string, _corrupt: string>"
-INNER = "struct<result: map<string, array<map<string, string>>>, _corrupt: string>"
-CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+STRICT = {"allowSingleQuotes": "false"}
 
 # Keys an item inside its slot must carry (their values may be null).
 REQUIRED_KEYS = ["articleId", "title", "summary", "officeId"]
 
 SLOT_MICROS = 10 * 60 * 1_000_000
+MAX_MILLIS = 9_000_000_000_000_000
 
 BASE_URL = "https://news.example.com/article/"
 
 
+def _only_record(text: Column, record: str) -> Column:
+    """``text`` read as one JSON record, else null.
+
+    As the only element of a list, text after the record makes the list invalid.
+    """
+    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{record}>", STRICT)
+    return F.when(F.size(records) == 1, records[0])
+
+
 def decoded_body(body: Column) -> Column:
-    """``struct<result, ok>``: the inner result map, and whether both layers are JSON."""
-    outer = F.from_json(body, OUTER, CORRUPT)
-    airs = outer["airsResult"]
-    inner = F.from_json(airs, INNER, CORRUPT)
-    ok = (body.isNotNull() & outer["_corrupt"].isNull() & airs.isNotNull()
-          & inner["_corrupt"].isNull())
-    return F.struct(F.when(ok, inner["result"]).alias("result"), ok.alias("ok"))
+    """``struct<result, ok>``: the JSON text of each section, and whether both layers are JSON."""
+    inner = _only_record(_only_record(body, "struct<airsResult: string>")["airsResult"],
+                         "struct<result: map<string, string>>")
+    return F.struct(inner["result"].alias("result"), inner.isNotNull().alias("ok"))
 
 
 def section_items(result: Column, code: Column) -> Column:
-    """The item list under the page's section code; null when absent."""
-    return F.try_element_at(result, code.cast("string"))
+    """The item list under the page's section code; null when absent or not a list.
+
+    An element that is not an object gives a null item.
+    """
+    texts = F.from_json(F.try_element_at(result, code.cast("string")), "array<string>", STRICT)
+    return F.transform(texts, _item)
+
+
+def _item(text: Column) -> Column:
+    item = F.from_json(text, "map<string, string>", STRICT)
+    # Only a number may be negative: a minus sign in a string is not a digit.
+    number = F.from_json(text, "struct<serviceTime: bigint>", STRICT)["serviceTime"]
+    signed_text = F.coalesce(F.try_element_at(item, F.lit("serviceTime")).startswith("-") & number.isNull(), F.lit(False))
+    return F.when(signed_text, F.map_filter(item, lambda k, v: k != "serviceTime")).otherwise(item)
 
 
 def item_value(item: Column, key: str) -> Column:
@@ -44,9 +62,13 @@ def item_value(item: Column, key: str) -> Column:
 
 
 def service_time_millis(item: Column) -> Column:
-    """``serviceTime`` as epoch milliseconds when it is an integer, else null."""
+    """``serviceTime`` as epoch milliseconds when it is an integer, else null.
+
+    Integers beyond the range of timestamps become its end, which is in no slot.
+    """
     raw = item_value(item, "serviceTime")
-    return F.when(raw.rlike("^[0-9]{1,18}$"), raw.cast("long"))
+    value = F.coalesce(raw.try_cast("long"), F.when(raw.startswith("-"), F.lit(-MAX_MILLIS)).otherwise(F.lit(MAX_MILLIS)))
+    return F.when(raw.rlike(r"\A-?[0-9]+\z"), F.greatest(F.lit(-MAX_MILLIS), F.least(F.lit(MAX_MILLIS), value)))
 
 
 def in_slot(millis: Column, scrap_time: Column) -> Column:
@@ -60,7 +82,7 @@ def has_required_keys(item: Column) -> Column:
     result = F.lit(True)
     for key in REQUIRED_KEYS:
         result = result & F.map_contains_key(item, key)
-    return result
+    return F.coalesce(result, F.lit(False))
 
 
 def bad_service_time(items: Column) -> Column:

@@ -77,9 +77,13 @@ def topic_words(title: Column | str) -> Column:
 
 
 def particle_stem(run: Column | str) -> Column:
-    """The run without its longest trailing particle, or null if none applies."""
-    stem = F.regexp_extract(col_of(run), _PARTICLE_SPLIT, 1)
-    return F.when(stem != "", stem)
+    """The run without its longest trailing particle, or null if none applies.
+
+    A run that is itself a particle has nothing left, though it may end in a shorter one.
+    """
+    run = col_of(run)
+    stem = F.regexp_extract(run, _PARTICLE_SPLIT, 1)
+    return F.when((stem != "") & ~run.isin(PARTICLES), stem)
 
 
 def normalise_query(text: Column | str) -> Column:

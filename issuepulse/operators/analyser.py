@@ -36,8 +36,8 @@ def particle_nouns(text: str) -> list[str]:
     nouns = []
     for run in _RUN.findall(text):
         for particle in _BY_LENGTH:
-            if len(run) > len(particle) and run.endswith(particle):
-                run = run[: -len(particle)]
+            if run.endswith(particle):
+                run = run[: -len(particle)] or run
                 break
         nouns.append(run)
     return nouns

@@ -1,4 +1,4 @@
-"""Small helpers used by many operators: checked broadcasts and top-k."""
+"""Small helpers used by many operators: top-k."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookup tables (categories, stopwords, noun lexicon, vocabularies) are
-# broadcast only while they hold at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The size is measured (one small job that stops after ``max_rows + 1``
-    rows); a larger table is returned unmarked and joins by shuffle instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_k(df: DataFrame, partition_by: Sequence[str | Column], order_by: Sequence[Column],
           k: int | None, rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each partition, by ``row_number``.

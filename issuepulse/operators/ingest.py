@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuepulse.functions import feed
-from issuepulse.operators.common import bounded_broadcast
 from issuepulse.sources.schemas import NEWS_COLUMNS
 
 PAGE_COLUMNS = ["page_key", "category_code", "scrap_time", "fetched_at", "body"]
@@ -54,7 +53,7 @@ def page_items(pages: DataFrame) -> DataFrame:
 
 def items_to_news(items: DataFrame, categories: DataFrame, base_url: str = feed.BASE_URL) -> DataFrame:
     """News rows from in-slot items, labelled through the category table."""
-    labels = bounded_broadcast(categories.select("category_code", "category"))
+    labels = categories.select("category_code", "category")
     item = F.col("item")
     rows = items.join(labels, "category_code", "left").select(
         feed.item_value(item, "articleId").alias("id"),

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuepulse.functions.text import particle_stem, title_words, topic_words
-from issuepulse.operators.common import bounded_broadcast
 
 
 def stopword_set(stopword_lines: DataFrame) -> DataFrame:
@@ -36,15 +35,18 @@ def explode_topic_tokens(docs: DataFrame, stopwords: DataFrame | None,
     """One row per topic token: ``keys``, ``pos``, ``term`` (lower-cased).
 
     Tags and URL-like text are removed, one-letter runs dropped, then runs
-    equal to a stopword (case-sensitive) are removed by a left-anti join, and
-    only then is the token lower-cased. With ``outer`` a document without
+    equal to a stopword (case-sensitive) are removed by a join, and only then is the token lower-cased. With ``outer`` a document without
     tokens keeps one row with null ``pos`` and ``term``.
     """
     explode = F.posexplode_outer if outer else F.posexplode
     rows = docs.select(*keys, explode(topic_words(F.col(title_col))).alias("pos", "token"))
     if stopwords is not None:
-        stop = bounded_broadcast(stopwords.select(F.col("word").alias("token")))
-        rows = rows.join(stop, "token", "left_anti")
+        stop = stopwords.select(F.col("word").alias("token"))
+        if outer:  # a document of stopwords only keeps its rows, without terms
+            rows = rows.join(stop.withColumn("_stop", F.lit(True)), "token", "left")
+            rows = rows.withColumn("token", F.when(F.col("_stop").isNull(), F.col("token")))
+        else:
+            rows = rows.join(stop, "token", "left_anti")
     return rows.select(*keys, "pos", F.lower("token").alias("term"))
 
 
@@ -74,8 +76,8 @@ def lexicon_nouns(runs: DataFrame, row_keys: Sequence[str], lexicon: DataFrame,
     lexicon and the longest hit is kept by an aggregation on ``row_keys``,
     which rows partitioned by a prefix of those keys satisfy without a shuffle.
     """
-    lex = bounded_broadcast(lexicon.select(F.col("noun").alias("_prefix"),
-                                           F.lit(True).alias("_hit")))
+    lex = lexicon.select(F.col("noun").alias("_prefix"),
+                                           F.lit(True).alias("_hit"))
     run = F.col(run_col)
     prefixes = runs.select(*row_keys, run_col,
                            F.explode(F.sequence(F.lit(1), F.length(run))).alias("_n"))

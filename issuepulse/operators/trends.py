@@ -9,19 +9,14 @@ for the anchor, and scale the larger of the pair to 100.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuepulse.functions.text import normalise_query
-from issuepulse.operators.common import bounded_broadcast
 
 # The fixed anchor query every keyword is compared with.
 ANCHOR = "포털"
 
-TREND_BODY = ("struct<results: array<struct<title: string, data: array<struct<ratio: double>>>>,"
-              " _corrupt: string>")
-
-
 def parse_trend_responses(responses: DataFrame) -> DataFrame:
     """Saved answers plus ``ratio`` and ``is_json``.
 
@@ -29,14 +24,17 @@ def parse_trend_responses(responses: DataFrame) -> DataFrame:
     last one, and the ``ratio`` of its first data point. Null when the body is
     null or not JSON, no title matches, ``data`` is empty or has no ratio.
     """
-    parsed = F.from_json("body", TREND_BODY, {"columnNameOfCorruptRecord": "_corrupt"})
-    rows = responses.withColumn("_p", parsed)
-    is_json = F.col("body").isNotNull() & F.col("_p._corrupt").isNull()
-    matching = F.filter("_p.results", lambda r: r["title"] == F.col("category"))
+    def items(value: Column, path: str) -> Column:
+        return F.try_variant_get(value, path, "array<variant>")
+
+    # As the only element of a list, text after the body makes it invalid.
+    records = items(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$")
+    is_json = F.coalesce(F.size(records) == 1, F.lit(False))
+    results = items(F.try_element_at(records, F.lit(1)), "$.results")
+    matching = F.filter(results, lambda r: F.try_variant_get(r, "$.title", "string") == F.col("category"))
     last = F.try_element_at(matching, F.lit(-1))
-    ratio = F.try_element_at(last["data"], F.lit(1))["ratio"]
-    return rows.select(*responses.columns, F.when(is_json, ratio).alias("ratio"),
-                       is_json.alias("is_json"))
+    ratio = F.try_variant_get(F.try_element_at(items(last, "$.data"), F.lit(1)), "$.ratio", "double")
+    return responses.select("*", F.when(is_json, ratio).alias("ratio"), is_json.alias("is_json"))
 
 
 def keywords_to_score(keywords: DataFrame) -> DataFrame:
@@ -62,16 +60,18 @@ def trend_ratios(keywords: DataFrame, responses: DataFrame) -> DataFrame:
 def daily_search_volume(search_log: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """``(day, query, searches)``: distinct search ids per UTC day and normalised query.
 
-    An event delivered twice has one ``search_id`` and counts once. With
-    ``targets`` (``day, query``), only those pairs are counted: the log is
-    semi-joined to them before the shuffle, so only relevant events move.
+    An event delivered twice has one ``search_id`` and counts once. Blank queries are left
+    out, except where ``targets`` (``day, query``) ask for them: then only those pairs
+    are counted, and the log is semi-joined to them before the shuffle, so only
+    relevant events move.
     """
     query = normalise_query("query")
     events = (search_log.select(F.to_date("searched_at").alias("day"), query.alias("query"),
-                                "search_id")
-              .where(F.col("query").isNotNull() & (F.col("query") != "")))
-    if targets is not None:
-        events = events.join(bounded_broadcast(targets.distinct()), ["day", "query"], "left_semi")
+                                "search_id").where(F.col("query").isNotNull()))
+    if targets is None:
+        events = events.where(F.col("query") != "")
+    else:
+        events = events.join(targets.distinct(), ["day", "query"], "left_semi")
     return events.groupBy("day", "query").agg(F.countDistinct("search_id").alias("searches"))
 
 
@@ -81,19 +81,18 @@ def anchor_relative(scored: DataFrame, search_log: DataFrame, anchor: str = ANCH
 
     ``score = 100 * volume / max(volume, anchor_volume)`` and
     ``ratio = volume / anchor_volume``; both are null when the anchor has no
-    searches that day. A keyword never searched has volume 0.
+    searches that day. A keyword never searched has volume 0. Keywords and the
+    anchor are counted together, in one pass over the log.
     """
     keyed = scored.withColumn("_query", normalise_query(keyword_col))
-    targets = (keyed.select(F.col(day_col).alias("day"), F.col("_query").alias("query"))
-               .unionByName(keyed.select(F.col(day_col).alias("day"), F.lit(anchor).alias("query"))))
-    volumes = daily_search_volume(search_log, targets)
-    anchor_volumes = volumes.where(F.col("query") == anchor).select(
-        F.col("day").alias("_aday"), F.col("searches").alias("_anchor"))
-    keyword_volumes = volumes.select(F.col("day").alias("_kday"), F.col("query").alias("_kq"),
-                                     F.col("searches").alias("_volume"))
-    joined = (keyed
-              .join(keyword_volumes, (F.col(day_col) == F.col("_kday")) & (F.col("_query") == F.col("_kq")), "left")
-              .join(anchor_volumes, F.col(day_col) == F.col("_aday"), "left"))
+    anchor_query = normalise_query(F.lit(anchor))
+    targets = (keyed.select(F.col(day_col).alias("day"), F.explode(F.array("_query", anchor_query)).alias("query"))
+               .where("day is not null and query is not null").distinct())
+    of_day = Window.partitionBy("day")
+    volumes = (targets.join(daily_search_volume(search_log, targets), ["day", "query"], "left")
+               .select(F.col("day").alias("_day"), F.col("query").alias("_target"), F.col("searches").alias("_volume"),
+                       F.max(F.when(F.col("query") == anchor_query, F.col("searches"))).over(of_day).alias("_anchor")))
+    joined = keyed.join(volumes, (F.col(day_col) == F.col("_day")) & (F.col("_query") == F.col("_target")), "left")
     volume = F.coalesce(F.col("_volume"), F.lit(0)).cast("long")
     anchor_volume = F.coalesce(F.col("_anchor"), F.lit(0)).cast("long")
     score = F.when(anchor_volume > 0, 100 * volume / F.greatest(volume, anchor_volume))

@@ -25,7 +25,8 @@ longest AS (
 nouns AS (
   SELECT d.run,
          coalesce(substr(d.run, 1, l.n),
-                  nullif(regexp_extract(d.run, '^(.+?)(에서|까지|마저|으로|은|는|이|가|을|를|에|의|도|로|와|과)$', 1), ''),
+                  CASE WHEN d.run NOT IN ('은', '는', '이', '가', '을', '를', '에', '의', '도', '로', '으로', '와', '과', '에서', '까지', '마저')
+                       THEN nullif(regexp_extract(d.run, '^(.+?)(에서|까지|마저|으로|은|는|이|가|을|를|에|의|도|로|와|과)$', 1), '') END,
                   d.run) AS noun
   FROM distinct_runs d LEFT JOIN longest l ON l.run = d.run
 ),

@@ -4,7 +4,7 @@ WITH volume AS (
   FROM (SELECT CAST(timezone('UTC', searched_at) AS DATE) AS day, search_id,
                lower(trim(regexp_replace(query, '\s+', ' ', 'g'))) AS query
         FROM search_log)
-  WHERE query IS NOT NULL AND query <> ''
+  WHERE query IS NOT NULL
   GROUP BY day, query
 ),
 kw AS (SELECT DISTINCT category, day, keyword FROM keywords WHERE keyword IS NOT NULL),

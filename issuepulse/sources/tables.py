@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from issuepulse.session import apply_session_settings
 from issuepulse.sources.schemas import SCHEMAS
 
 
@@ -22,8 +23,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` with its declared schema."""
+    """Read table ``name`` from ``tables_dir`` with its declared schema.
+
+    Jobs derive dates from instants, so the session is set to UTC here.
+    """
+    apply_session_settings(spark)
     reader = spark.read.format(fmt).options(**(options or {}))
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.load(table_path(tables_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever file system Spark finds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

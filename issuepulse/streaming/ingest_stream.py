@@ -22,8 +22,8 @@ from issuepulse.operators.ingest import (earliest_landings, check_pages, rejecte
 from issuepulse.session import run_folder, shared_folder
 from issuepulse.sources.schemas import NEWS_COLUMNS
 from issuepulse.sources.schemas import NEWS
-from issuepulse.sources.sinks import with_written_date
-from issuepulse.sources.tables import read_table
+from issuepulse.sources.sinks import replace_partitions, with_written_date
+from issuepulse.sources.tables import path_exists, read_table
 from issuepulse.streaming.sources import stream_table, trigger_options
 
 KEYS_SCHEMA = "page_key STRING, batch_id BIGINT"
@@ -42,19 +42,16 @@ class IngestBatch:
     def __call__(self, landed: DataFrame, batch_id: int) -> None:
         spark = landed.sparkSession
         first = earliest_landings(landed)
-        if os.path.exists(self.keys_path.removeprefix("file:")):
+        if path_exists(spark, self.keys_path):
             seen = (spark.read.schema(KEYS_SCHEMA).parquet(self.keys_path)
                     .where(F.col("batch_id") < batch_id).select("page_key"))
             first = first.join(seen, "page_key", "left_anti")
         checked = check_pages(first).checkpoint()
         tag = F.lit(batch_id).cast("long").alias("batch_id")
-        (checked.select("page_key", tag).write.mode("overwrite").partitionBy("batch_id")
-         .parquet(self.keys_path))
-        (rejected_pages(checked).select("*", tag).write.mode("overwrite").partitionBy("batch_id")
-         .parquet(self.rejects_path))
+        replace_partitions(checked.select("page_key", tag), self.keys_path, "batch_id")
+        replace_partitions(rejected_pages(checked).select("*", tag), self.rejects_path, "batch_id")
         rows = with_written_date(strict_batch(checked, self.categories)).select("*", tag)
-        (rows.write.mode("overwrite").partitionBy("batch_id", "written_date")
-         .parquet(self.news_path))
+        replace_partitions(rows, self.news_path, "batch_id", "written_date")
 
 
 def start_feed_ingest(spark: SparkSession, landing_dir: str, categories: DataFrame, out: str,
@@ -75,6 +72,6 @@ def feed_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
                               trigger)
     query.awaitTermination()
     news_path = os.path.join(out, "news")
-    if not os.path.exists(news_path.removeprefix("file:")):
+    if not path_exists(spark, news_path):
         return spark.createDataFrame([], NEWS)
     return spark.read.parquet(news_path).select(*NEWS_COLUMNS)

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,8 @@ from issuepulse.operators.keywords import rank_counts
 from issuepulse.operators.sliding import fan_out_panes, pane_length, pane_word_counts
 from issuepulse.session import run_folder
 from issuepulse.sources.schemas import NEWS_COLUMNS
+from issuepulse.sources.sinks import replace_partitions
+from issuepulse.sources.tables import path_exists
 from issuepulse.streaming.sources import stream_table, trigger_options
 
 LATENESS = "10 minutes"
@@ -27,13 +29,14 @@ def slot_counts(news: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
     Slots are closed on the right, so the window runs over the publish time
     minus one microsecond. A slot is emitted once, when the watermark passes
-    its end; its distinct URLs are kept in state only while it is open.
+    its end; its URLs are kept in state only while it is open, one row for each.
     """
     shifted = (news.where(F.col("article_written_at").isNotNull())
                .withColumn("_t", F.col("article_written_at") - F.expr("INTERVAL 1 MICROSECOND"))
                .withWatermark("_t", lateness))
-    counts = shifted.groupBy("category", F.window("_t", "10 minutes")).agg(
-        F.size(F.collect_set("url")).cast("long").alias("articles"))
+    urls = shifted.groupBy("category", F.window("_t", "10 minutes"), "url").agg(F.count(F.lit(1)).alias("_n"))
+    counts = urls.groupBy("category", F.window(F.window_time("window"), "10 minutes")).agg(
+        F.count("url").alias("articles"))
     return counts.select("category", F.col("window.end").alias("slot_end"), "articles")
 
 
@@ -44,12 +47,16 @@ def distinct_urls(news: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def daily_volumes(searches: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """``(day, query, searches)`` per closed UTC day, repeated deliveries dropped."""
+    """``(day, query, searches)`` per UTC day, once it is closed for ``lateness``.
+
+    An event counts in its day however late it comes while the day is open, and a
+    repeated delivery counts once: the day's events are grouped by their id first.
+    """
     events = (searches.withWatermark("searched_at", lateness)
-              .dropDuplicatesWithinWatermark(["search_id"])
-              .select("searched_at", normalise_query("query").alias("query"))
+              .select("searched_at", "search_id", normalise_query("query").alias("query"))
               .where(F.col("query").isNotNull() & (F.col("query") != "")))
-    counts = events.groupBy(F.window("searched_at", "1 day"), "query").agg(
+    once = events.groupBy(F.window("searched_at", "1 day"), "query", "search_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = once.groupBy(F.window(F.window_time("window"), "1 day"), "query").agg(
         F.count(F.lit(1)).alias("searches"))
     return counts.select(F.to_date("window.start").alias("day"), "query", "searches")
 
@@ -95,11 +102,12 @@ class BoardWriter:
 
     Each micro-batch brings the panes (ten-minute word counts) that the
     watermark closed. They are stored under their batch id; the board is then
-    computed for every window end between the latest pane end known before
-    the batch and the latest one now: those windows are complete, and no
-    earlier batch emitted them. So every window end is written by exactly one
-    batch, into that batch's partition; a replayed batch overwrites only its
-    own partition, which makes the write idempotent by window end.
+    computed for every window end between the time that was closed before the
+    batch and the time closed now: those windows are complete, and no earlier
+    batch emitted them. A quiet stretch brings no panes, so :meth:`finish`
+    emits the windows between the last pane and the stream's watermark.
+    Every window end is written once, into the partition of its step; a
+    replayed batch overwrites only its own partition.
     """
 
     def __init__(self, out: str, top: int = 20, slide: dt.timedelta = SLOT,
@@ -109,53 +117,48 @@ class BoardWriter:
         self.pane = pane_length(window, slide, recent)
 
     PANES = "pane BIGINT, category STRING, keyword STRING, n BIGINT, pane_day DATE, batch_id BIGINT"
-    PROGRESS = "last_pane BIGINT, batch_id BIGINT"
+    PROGRESS = "closed BIGINT, batch_id BIGINT"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        panes_path = os.path.join(self.out, "panes")
-        progress_path = os.path.join(self.out, "progress")
-        last = batch.agg(F.max("pane")).first()[0]
-        if last is None:
-            return
         tag = F.lit(batch_id).cast("long").alias("batch_id")
         # Pane counts are small; one file per day keeps the pane folders compact.
-        (batch.select("*", F.to_date(F.timestamp_micros("pane")).alias("pane_day"), tag)
-         .repartition("pane_day")
-         .write.mode("overwrite").partitionBy("pane_day", "batch_id").parquet(panes_path))
-        # One small row per batch records the latest pane it closed.
-        (spark.createDataFrame([(int(last), batch_id)], self.PROGRESS)
-         .write.mode("overwrite").partitionBy("batch_id").parquet(progress_path))
-        progress = spark.read.schema(self.PROGRESS).parquet(progress_path)
-        bounds = progress.agg(
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("last_pane"))).alias("before"),
-            F.max(F.when(F.col("batch_id") <= batch_id, F.col("last_pane"))).alias("now")).first()
-        if bounds["now"] is None or bounds["now"] == bounds["before"]:
+        panes = batch.select("*", F.to_date(F.timestamp_micros("pane")).alias("pane_day"), tag).repartition("pane_day")
+        replace_partitions(panes, os.path.join(self.out, "panes"), "pane_day", "batch_id")
+        stored = batch.sparkSession.read.schema(self.PANES).parquet(os.path.join(self.out, "panes"))
+        last = stored.where(F.col("batch_id") == batch_id).agg(F.max("pane")).first()[0]
+        if last is not None:
+            self._emit(batch.sparkSession, batch_id, last + self.pane, F.col("batch_id") < batch_id)
+
+    def finish(self, spark: SparkSession, batch_id: int, watermark: dt.datetime) -> None:
+        """Emit the windows closed by ``watermark`` after the stream's last batch."""
+        if path_exists(spark, os.path.join(self.out, "progress")):
+            self._emit(spark, -1 - batch_id, int(watermark.timestamp()) * 1_000_000, F.lit(True))
+
+    def _emit(self, spark: SparkSession, step: int, closed: int, earlier: Column) -> None:
+        """Write the boards of all window ends after the earlier steps' and up to ``closed``."""
+        progress_path = os.path.join(self.out, "progress")
+        before = None
+        if path_exists(spark, progress_path):
+            before = spark.read.schema(self.PROGRESS).parquet(progress_path).where(earlier).agg(F.max("closed")).first()[0]
+        if before is not None and closed <= before:
             return
-        slide_us = int(self.slide.total_seconds() * 1_000_000)
+        slide_us, window_us = (int(x.total_seconds() * 1_000_000) for x in (self.slide, self.window))
+        panes = spark.read.schema(self.PANES).parquet(os.path.join(self.out, "panes"))
         first_end = None
-        if bounds["before"] is not None:
-            # The first window end after the last one an earlier batch emitted.
-            emitted = bounds["before"] + self.pane
-            first_end = (emitted // slide_us + 1) * slide_us
-        last_end = bounds["now"] + self.pane
-        window_us = int(self.window.total_seconds() * 1_000_000)
-        panes = spark.read.schema(self.PANES).parquet(panes_path)
-        recent_panes = panes.where(F.col("batch_id") <= batch_id)
-        if first_end is not None:
+        if before is not None:
+            first_end = (before // slide_us + 1) * slide_us
             # Only panes inside some window being emitted are read; the day
             # bound prunes the pane folders to the last day or two.
             lower = first_end - window_us - self.pane
             lower_day = dt.datetime.fromtimestamp(lower / 1_000_000, dt.timezone.utc).date()
-            recent_panes = recent_panes.where((F.col("pane_day") >= F.lit(lower_day))
-                                              & (F.col("pane") >= lower))
-        counts = fan_out_panes(recent_panes.select("pane", "category", "keyword", "n"), first_end,
-                               last_end, self.pane, self.slide, self.window, self.recent)
+            panes = panes.where((F.col("pane_day") >= F.lit(lower_day)) & (F.col("pane") >= lower))
+        counts = fan_out_panes(panes.select("pane", "category", "keyword", "n"), first_end,
+                               closed, self.pane, self.slide, self.window, self.recent)
         board = rank_counts(counts, self.top, keys=("window_end", "category"))
-        (board.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .sortWithinPartitions("window_end", "category", "rank")
-         .write.mode("overwrite").partitionBy("batch_id")
-         .parquet(os.path.join(self.out, "board")))
+        tag = F.lit(step).cast("long").alias("batch_id")
+        replace_partitions(board.select("*", tag).sortWithinPartitions("window_end", "category", "rank"),
+                           os.path.join(self.out, "board"), "batch_id")
+        replace_partitions(spark.createDataFrame([(closed, step)], self.PROGRESS), progress_path, "batch_id")
 
 
 def board_panes(news: DataFrame, lateness: str = LATENESS,
@@ -182,9 +185,12 @@ def keyword_board_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
              .option("checkpointLocation", os.path.join(out, "checkpoint"))
              .trigger(**trigger_options(trigger)).start())
     query.awaitTermination()
+    progress = query.lastProgress
+    if progress and "watermark" in (progress["eventTime"] or {}):
+        writer.finish(spark, progress["batchId"], dt.datetime.fromisoformat(progress["eventTime"]["watermark"]))
     board_path = os.path.join(out, "board")
     schema = "window_end TIMESTAMP, category STRING, rank INT, keyword STRING, counts BIGINT"
-    if not os.path.exists(board_path.removeprefix("file:")):
+    if not path_exists(spark, board_path):
         return spark.createDataFrame([], schema)
     return (spark.read.parquet(board_path)
             .select("window_end", "category", "rank", "keyword", "counts"))
