@@ -110,7 +110,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 band = mix(band * np.uint64(31) + sketch[:, r::BAND_ROWS])
             has_words = np.bincount(text, minlength=len(texts)) > 0
             yield pd.DataFrame({"text_key": batch["text_key"].iloc[part].to_numpy()[has_words],
-                                "bands": list(band[has_words].astype(np.int64))})
+                                "bands": pd.Series(list(band[has_words].astype(np.int64)), dtype=object)})
 
 
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,7 +122,7 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             text, shingle, _ = weighted_shingles(texts)
             ends = np.cumsum(np.bincount(text, minlength=len(texts)))[:-1]
             yield pd.DataFrame({"text_key": batch["text_key"].iloc[part].to_numpy(),
-                                "shingles": np.split(shingle.astype(np.uint32).view(np.int32), ends)})
+                                "shingles": pd.Series(np.split(shingle.astype(np.uint32).view(np.int32), ends), dtype=object)})
 
 
 def text_key(text: Column) -> Column:

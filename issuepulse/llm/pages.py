@@ -34,6 +34,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 AROUND = -1.0
 # Any tag costs this much, so that a stretch of many tags and few words doesn't pay.
 TAG_COST = -0.1
+# The edge of an element that marks the main text, so that short text beside it isn't taken in.
+LANDMARKS, LANDMARK_COST = ("article", "main"), -10.0
 
 
 def _names(tag: str, attributes: str, in_article: bool) -> list[str]:
@@ -92,14 +94,14 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             block += value not in INLINE
             if value == "br" and not around:
                 texts.append((at, block, " "))
-            score = TAG_COST
+            score = LANDMARK_COST if value in LANDMARKS else TAG_COST
             if kind == "open" and value not in EMPTY:
                 weight = sum(weights.get(n, 0.0) for n in _names(
                     value, attributes, any(t in ("article", "main") for t, _ in stack)))
                 aside = weight < AROUND and value not in INLINE and value not in ("html", "body", "main", "article")
                 stack.append((value, aside))
                 around += aside
-                score += min(weight, 0.0)
+                score += 0.0 if aside else min(weight, 0.0)  # what is left out can't cost more
             elif kind == "close" and any(t == value for t, _ in stack):
                 while True:
                     tag, aside = stack.pop()
