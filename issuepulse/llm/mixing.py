@@ -28,7 +28,7 @@ from issuepulse.sources.tables import read_table
 # form feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
-DOCS_PER_BUCKET = 4000
+DOCS_PER_BUCKET = 1000
 # numpy draws hypergeometric counts only below this total; above it the spread of a
 # draw is under a ten-thousandth and the expected counts are used.
 LARGEST_DRAW = 10**9
