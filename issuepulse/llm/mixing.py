@@ -223,7 +223,8 @@ def _mix_plan(spark: SparkSession, buckets: DataFrame, weights: Callable[[int],
     # A few shards for each task: their slots are made where they are used.
     shards = spark.range(0, n_shards, numPartitions=max(1, min(n_shards, 10_000)))
     plan = shards.mapInPandas(slots, "shard long, slot long, source_no int, block long, slot_words long")
-    return plan, order, sizes, targets
+    # Spark can't foresee how many slots a shard number becomes, and would broadcast them.
+    return plan.hint("merge"), order, sizes, targets
 
 
 def mix_sources(docs: DataFrame, weights: Callable[[int], Sequence[float]] | dict = cycled_weights, *,
