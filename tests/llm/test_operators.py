@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -112,7 +113,7 @@ def test_components(spark):
 def test_secrets_and_checksums(spark):
     # Invented credentials; the last of the tokens has a wrong checksum.
     body = "A" * 30
-    good = next(body + c for c in [_checksum(body)])
+    good = body + _base62(zlib.crc32(body.encode()))
     text = f"é İ PassWord = \"abcdefgh1\" token:short AKIA{'Z' * 12} ghp_{good} ghp_{body}000000 {'0a' * 16}"
     rows = spark.createDataFrame([(text,), (None,), ("",)], "text string").select(secrets.secret_spans("text").alias("s"))
     found, *none = [[(s.kind, text[s.start:s.end]) for s in r.s] for r in rows.collect()]
@@ -122,10 +123,6 @@ def test_secrets_and_checksums(spark):
     assert hidden[0][0].count("<secret>") == 4 and hidden[1][0] is None
 
 
-def _checksum(body):
-    return next(d for d in [secrets.BASE62] if d) and _base62(__import__("zlib").crc32(body.encode()))
-
-
 def _base62(n):
     digits = ""
     for _ in range(6):
