@@ -46,14 +46,28 @@ def recency_weighted(news: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF,
                        recency_weight(as_of, recent, boost).cast("int").alias("weight"))
 
 
+def daily_weighted(news: DataFrame, first: dt.datetime | str, last: dt.datetime | str) -> DataFrame:
+    """``(as_of, category, title, weight)`` for the trailing days ending at each midnight.
+
+    ``first`` and ``last`` are the first and last midnight. Days ending at consecutive
+    midnights do not overlap, so each row belongs to exactly one of them.
+    """
+    first, last = to_instant(first), to_instant(last)
+    t = F.col(EVENT_TIME)
+    rows = news.where((t >= ts_lit(first - DAY)) & (t < ts_lit(last)))
+    as_of = F.date_trunc("day", t) + F.expr("INTERVAL 1 DAY")
+    weight = F.when(t >= as_of - F.lit(RECENT), 3).otherwise(1)
+    return rows.select(as_of.alias("as_of"), "category", "title", weight.alias("weight"))
+
+
 def weighted_documents(news: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF,
                        window: dt.timedelta = DAY, recent: dt.timedelta = RECENT,
-                       boost: int = 3) -> DataFrame:
+                       boost: int = 3, category: str | None = None) -> DataFrame:
     """Distinct ``(category, title)`` documents with their summed recency weight.
 
     Identical headlines of a category are one document whose weight counts its
     rows, so ``title`` is a safe document key. A null title is an empty
     document: it has no words but still counts towards a category's total.
     """
-    rows = recency_weighted(news, as_of, window, recent, boost)
+    rows = recency_weighted(news, as_of, window, recent, boost, category)
     return rows.groupBy("category", "title").agg(F.sum("weight").cast("long").alias("weight"))

@@ -11,19 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuepulse.functions.text import strip_tags
+from issuepulse.functions.text import strip_tags, title_words
 from issuepulse.functions.timefns import DAY, DEFAULT_AS_OF, RECENT, to_instant
 from issuepulse.operators.analyser import analyser_tokenizer, particle_nouns
 from issuepulse.operators.keywords import nest_keywords, rank_counts, word_counts
 from issuepulse.operators.sliding import sliding_word_counts
-from issuepulse.operators.tokens import (explode_runs, explode_topic_tokens, lexicon_nouns,
-                                         stopword_set)
-from issuepulse.operators.windows import recency_weight, recency_weighted, trailing_rows
+from issuepulse.operators.tokens import explode_topic_tokens, lexicon_nouns, stopword_set
+from issuepulse.operators.windows import daily_weighted, recency_weight, recency_weighted, trailing_rows
 from issuepulse.session import run_folder
 from issuepulse.sources.sinks import write_json_records, write_table
 from issuepulse.sources.tables import read_table
@@ -75,9 +74,29 @@ def board(news: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF, top: int =
 
 
 def frequent_words(spark: SparkSession, tables_dir: str,
-                   as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20) -> DataFrame:
-    """Each category's top words over the trailing day, last 3 hours three times."""
-    return board(read_table(spark, tables_dir, "news"), as_of, top)
+                   as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20,
+                   category: str | None = None) -> DataFrame:
+    """Each category's top words over the trailing day, last 3 hours three times.
+
+    ``category`` asks for one category's board only.
+    """
+    return board(read_table(spark, tables_dir, "news"), as_of, top, category=category)
+
+
+def keyword_articles(spark: SparkSession, tables_dir: str,
+                     as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20) -> DataFrame:
+    """``(category, rank, keyword, url, title, article_written_at)``: the news behind each board word.
+
+    Lists every article of the day whose headline holds the word, once per URL, in the
+    version stored last (then the greatest title, then the latest publish time).
+    """
+    news = read_table(spark, tables_dir, "news")
+    version = F.struct("scraped_at", "title", "article_written_at").alias("version")
+    mentions = trailing_rows(news, as_of).select(
+        "category", "url", version, F.explode(F.array_distinct(title_words("title"))).alias("keyword"))
+    found = mentions.join(board(news, as_of, top), ["category", "keyword"])
+    return (found.groupBy("category", "rank", "keyword", "url").agg(F.max("version").alias("version"))
+            .select("category", "rank", "keyword", "url", "version.title", "version.article_written_at"))
 
 
 def frequent_words_hour_boost(spark: SparkSession, tables_dir: str,
@@ -121,6 +140,26 @@ def frequent_words_hourly(spark: SparkSession, tables_dir: str,
                            dt.timedelta(hours=1), top)
 
 
+def keyword_board_spans(spark: SparkSession, tables_dir: str,
+                        first: dt.datetime | str = "2026-03-01T01:00:00",
+                        last: dt.datetime | str = "2026-03-31T00:00:00",
+                        top: int = 20) -> DataFrame:
+    """Every unbroken stretch of hourly boards holding a word, with its best rank and peak.
+
+    ``peak_as_of`` is the first board of the stretch with the highest count.
+    """
+    hour = F.unix_seconds("as_of") / 3600
+    # Within a stretch the hour and the position grow together, so their difference is constant.
+    position = F.row_number().over(Window.partitionBy("category", "keyword").orderBy("as_of"))
+    boards = frequent_words_hourly(spark, tables_dir, first, last, top).withColumn("_stretch", hour - position)
+    return (boards.groupBy("category", "keyword", "_stretch")
+            .agg(F.min("as_of").alias("first_as_of"), F.max("as_of").alias("last_as_of"),
+                 F.count(F.lit(1)).alias("hours"), F.min("rank").alias("best_rank"),
+                 F.max("counts").alias("peak_counts"),
+                 F.max_by("as_of", F.struct("counts", -F.unix_seconds("as_of"))).alias("peak_as_of"))
+            .drop("_stretch"))
+
+
 def frequent_words_cleaned(spark: SparkSession, tables_dir: str,
                            as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20) -> DataFrame:
     """The board over topic tokens: cleansed, no one-letter words, no stopwords, lower case."""
@@ -132,13 +171,15 @@ def frequent_words_cleaned(spark: SparkSession, tables_dir: str,
     return rank_counts(counts, top)
 
 
-def noun_counts(weighted: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Weighted noun counts per category, nouns by the lexicon rule."""
-    docs = weighted.groupBy("category", "title").agg(F.sum("weight").cast("long").alias("weight"))
-    runs = explode_runs(docs, keys=("category", "title", "weight"))
-    nouns = lexicon_nouns(runs, ("category", "title", "weight", "pos"), lexicon)
-    return (nouns.groupBy("category", F.col("noun").alias("keyword"))
-            .agg(F.sum("weight").cast("long").alias("counts")))
+def noun_counts(weighted: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:
+    """Weighted noun counts per ``keys``, nouns by the lexicon rule.
+
+    Words are counted first, so each distinct word is looked up once per ``keys``.
+    """
+    words = word_counts(weighted, keys=keys, term_col="run")
+    return (lexicon_nouns(words, (*keys, "counts"), lexicon)
+            .groupBy(*keys, F.col("noun").alias("keyword"))
+            .agg(F.sum("counts").cast("long").alias("counts")))
 
 
 def frequent_nouns(spark: SparkSession, tables_dir: str,
@@ -149,6 +190,16 @@ def frequent_nouns(spark: SparkSession, tables_dir: str,
     return rank_counts(counts, top)
 
 
+def frequent_nouns_daily(spark: SparkSession, tables_dir: str,
+                         first: dt.datetime | str = "2026-03-02T00:00:00",
+                         last: dt.datetime | str = "2026-03-31T00:00:00",
+                         top: int = 20) -> DataFrame:
+    """The noun board as it stood at each midnight from ``first`` to ``last``."""
+    keys = ("as_of", "category")
+    weighted = daily_weighted(read_table(spark, tables_dir, "news"), first, last)
+    return rank_counts(noun_counts(weighted, read_table(spark, tables_dir, "noun_lexicon"), keys), top, keys)
+
+
 def frequent_words_custom_analyser(spark: SparkSession, tables_dir: str,
                                    as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20,
                                    analyser: Callable[[str], list[str]] = particle_nouns

@@ -16,11 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.functions.timefns import DEFAULT_AS_OF, to_instant, ts_lit
+from issuepulse.functions.timefns import DEFAULT_AS_OF
 from issuepulse.operators.tfidf import VOCAB_SIZE, TfidfModel
 from issuepulse.operators.tokens import stopword_set
 from issuepulse.operators.topics import TopicFit, topic_keyword_scores, topic_top_terms
-from issuepulse.operators.windows import weighted_documents
+from issuepulse.operators.windows import daily_weighted, weighted_documents
 from issuepulse.session import run_folder
 from issuepulse.sources.tables import read_table
 
@@ -33,6 +33,16 @@ def tfidf_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
     return TfidfModel(docs, stop, vocab_size)
 
 
+def daily_tfidf_model(spark: SparkSession, tables_dir: str,
+                      first: dt.datetime | str = "2026-03-02T00:00:00",
+                      last: dt.datetime | str = "2026-03-31T00:00:00") -> TfidfModel:
+    """The TF-IDF tables of the boosted day ending at each midnight, per ``as_of`` and category."""
+    docs = (daily_weighted(read_table(spark, tables_dir, "news"), first, last)
+            .groupBy("as_of", "category", "title").agg(F.sum("weight").cast("long").alias("weight")))
+    stop = stopword_set(read_table(spark, tables_dir, "stopwords"))
+    return TfidfModel(docs, stop, keys=["as_of", "category"])
+
+
 def term_frequencies(spark: SparkSession, tables_dir: str,
                      as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """``(category, title, term, tf, doc_weight)`` for every document of the day."""
@@ -111,16 +121,8 @@ def topic_keywords_daily(spark: SparkSession, tables_dir: str,
     The trailing days ending at consecutive midnights do not overlap, so each
     row belongs to one day; one model is fitted per day and category.
     """
-    first, last = to_instant(first), to_instant(last)
-    news = read_table(spark, tables_dir, "news")
-    t = F.col("article_written_at")
-    rows = news.where((t >= ts_lit(first - dt.timedelta(days=1))) & (t < ts_lit(last)))
-    as_of = F.date_trunc("day", t) + F.expr("INTERVAL 1 DAY")
-    weight = F.when(t >= as_of - F.expr("INTERVAL 3 HOURS"), 3).otherwise(1)
-    docs = (rows.select(as_of.alias("as_of"), "category", "title", weight.alias("weight"))
-            .groupBy("as_of", "category", "title").agg(F.sum("weight").cast("long").alias("weight")))
     keys = ["as_of", "category"]
-    model = TfidfModel(docs, stopword_set(read_table(spark, tables_dir, "stopwords")), keys=keys)
+    model = daily_tfidf_model(spark, tables_dir, first, last)
     fit = TopicFit(spark, model.vectors, model.docs, model.vocabulary, keys,
                    run_folder(spark, "topic_fit_daily"), seed=seed)
     return topic_keyword_scores(fit.topic_terms(), keys=keys)

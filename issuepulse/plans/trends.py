@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from issuepulse.functions.timefns import DEFAULT_AS_OF, to_instant
 from issuepulse.operators.trends import (ANCHOR, anchor_relative, daily_search_volume,
                                          keywords_to_score, parse_trend_responses, trend_ratios)
-from issuepulse.plans.boards import frequent_words
-from issuepulse.plans.topics import topic_keywords
+from issuepulse.plans.boards import frequent_nouns_daily, frequent_words, frequent_words_daily
+from issuepulse.plans.topics import daily_tfidf_model, topic_keywords
 from issuepulse.session import run_folder
 from issuepulse.sources.sinks import write_table
 from issuepulse.sources.tables import read_table
@@ -97,6 +98,30 @@ def topic_keywords_evaluated(spark: SparkSession, tables_dir: str,
     return scored.drop("day")
 
 
+def keyword_method_evaluation_daily(spark: SparkSession, tables_dir: str,
+                                    first: dt.datetime | str = "2026-03-02T00:00:00",
+                                    last: dt.datetime | str = "2026-03-31T00:00:00",
+                                    anchor: str = ANCHOR) -> DataFrame:
+    """How much people searched for the keywords that each method picked, day by day.
+
+    Compares frequent words, frequent nouns and top TF-IDF terms at every midnight:
+    ``(as_of, category, method, keywords, searched, mean_score)``. Keywords without
+    searches score 0; the mean is null on days without searches for the anchor.
+    """
+    methods = {
+        "words": frequent_words_daily(spark, tables_dir, first, last),
+        "nouns": frequent_nouns_daily(spark, tables_dir, first, last),
+        "tfidf": daily_tfidf_model(spark, tables_dir, first, last).top_terms().withColumnRenamed("term", "keyword"),
+    }
+    picked = [rows.select("as_of", "category", F.lit(method).alias("method"), "keyword")
+              for method, rows in methods.items()]
+    keywords = reduce(DataFrame.unionByName, picked).withColumn("day", F.date_sub(F.to_date("as_of"), 1))
+    scored = anchor_relative(keywords, read_table(spark, tables_dir, "search_log"), anchor)
+    return scored.groupBy("as_of", "category", "method").agg(
+        F.count(F.lit(1)).alias("keywords"), F.count_if(F.col("volume") > 0).alias("searched"),
+        F.avg("score").alias("mean_score"))
+
+
 def keyword_evaluation_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The keyword-to-ratio maps written as JSON records, one per category and day."""
     report = keyword_trend_map(spark, tables_dir)
