@@ -97,5 +97,6 @@ def missing_field(items: Column, scrap_time: Column) -> Column:
 
 
 def article_url(office_id: Column, article_id: Column, base_url: str = BASE_URL) -> Column:
-    """``base_url + officeId + '/' + articleId``; null if either part is null."""
-    return F.concat(F.lit(base_url), office_id, F.lit("/"), article_id)
+    """``base_url + officeId + '/' + articleId``; a null part reads ``None``, as in stored rows."""
+    none = F.lit("None")
+    return F.concat(F.lit(base_url), F.coalesce(office_id, none), F.lit("/"), F.coalesce(article_id, none))

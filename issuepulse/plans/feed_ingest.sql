@@ -57,7 +57,7 @@ SELECT json_extract_string(s.item, '$.articleId') AS id,
        timezone('UTC', s.scrap_time) AS scraped_at,
        c.category,
        0 AS hits, 0 AS comments,
-       'https://news.example.com/article/' || json_extract_string(s.item, '$.officeId') || '/'
-         || json_extract_string(s.item, '$.articleId') AS url
+       'https://news.example.com/article/' || coalesce(json_extract_string(s.item, '$.officeId'), 'None') || '/'
+         || coalesce(json_extract_string(s.item, '$.articleId'), 'None') AS url
 FROM slotted s LEFT JOIN categories c ON c.category_code = s.category_code
 WHERE s.reason IS NULL AND s.in_slot

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from issuepulse.operators.ingest import (earliest_landings, items_to_news, check_pages,
                                          lenient_split, page_items, rejected_pages, strict_batch)
 from issuepulse.session import run_folder, shared_folder
-from issuepulse.sources.schemas import NEWS_COLUMNS
-from issuepulse.sources.sinks import append_news, write_table
-from issuepulse.sources.tables import read_table
+from issuepulse.sources.sinks import append_news, with_written_date, write_table
+from issuepulse.sources.tables import path_exists, read_news, read_table
 
 
 def checked_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,15 +93,48 @@ def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.timestamp_millis("service_millis").alias("service_time"), "in_slot")
 
 
+def feed_reject_replay(spark: SparkSession, tables_dir: str, news_table: str | None = None,
+                       replayed: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Ingest quarantined pages from their re-fetched bodies and return the new news rows.
+
+    A page whose first landing was rejected takes its earliest acceptable re-fetch. Its rows
+    are appended to ``news_table`` and its key to ``replayed``, so a later replay leaves it
+    alone; pages accepted at first landing or never landed are ignored. Pages still without a
+    good body go to ``quarantine`` with the reason of their latest fetch. All three default
+    to new folders below the shared checkpoint folder. A replay that stops between the two
+    appends lists its rows again next time; ``news_dedup_by_url`` drops such repeats.
+    """
+    out = run_folder(spark, "feed_reject_replay")
+    replayed = replayed or os.path.join(out, "replayed")
+    waiting = rejected_pages(checked_landings(spark, tables_dir))
+    if path_exists(spark, replayed):
+        waiting = waiting.join(spark.read.schema("page_key STRING").parquet(replayed), "page_key", "left_anti")
+    refetches = read_table(spark, tables_dir, "feed_refetches").join(waiting, "page_key", "left_semi")
+    checked = check_pages(refetches).checkpoint()
+    good = earliest_landings(checked.where(F.col("reason").isNull()))
+    batch = strict_batch(check_pages(good), read_table(spark, tables_dir, "categories")).checkpoint()
+    keys = good.select("page_key").checkpoint()
+
+    fetches = waiting.unionByName(rejected_pages(checked)).join(keys, "page_key", "left_anti")
+    latest = fetches.groupBy("page_key").agg(F.max_by(F.struct(*fetches.columns), "fetched_at").alias("_p"))
+    write_table(latest.select("_p.*"), quarantine or os.path.join(out, "quarantine"))
+    append_news(batch, news_table or os.path.join(out, "news"))
+    write_table(keys, replayed)
+    return batch
+
+
 def news_append(spark: SparkSession, tables_dir: str, news_table: str | None = None) -> DataFrame:
-    """The news table after appending the ingested batch, with ``written_date``.
+    """The stored news with the ingested batch appended, with ``written_date``.
 
-    Without ``news_table``, a new table below the shared checkpoint folder is
-    started from the stored news rows; the batch is then appended to it.
+    The batch is appended to the partitioned table ``news_table``. Without one it goes to a
+    new table below the shared checkpoint folder, read together with the stored rows, which
+    are not copied.
     """
-    if news_table is None:
-        news_table = os.path.join(run_folder(spark, "news_append"), "news")
-        append_news(read_table(spark, tables_dir, "news"), news_table)
     checked = checked_landings(spark, tables_dir)
-    append_news(strict_batch(checked, read_table(spark, tables_dir, "categories")), news_table)
-    return spark.read.parquet(news_table).select(*NEWS_COLUMNS, "written_date")
+    batch = strict_batch(checked, read_table(spark, tables_dir, "categories")).checkpoint()
+    if news_table is not None:
+        append_news(batch, news_table)
+        return read_news(spark, news_table)
+    stored = with_written_date(read_table(spark, tables_dir, "news"))
+    appended = os.path.join(run_folder(spark, "news_append"), "news")
+    return stored.unionByName(read_news(spark, appended)) if append_news(batch, appended) else stored

@@ -66,8 +66,10 @@ TREND_RESPONSES = T.StructType([
 
 SCHEMAS = {
     "news": NEWS,
+    "news_updates": NEWS,
     "categories": CATEGORIES,
     "feed_pages": FEED_PAGES,
+    "feed_refetches": FEED_PAGES,
     "stopwords": STOPWORDS,
     "noun_lexicon": NOUN_LEXICON,
     "topic_weights": TOPIC_WEIGHTS,

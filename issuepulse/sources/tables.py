@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from issuepulse.session import apply_session_settings
-from issuepulse.sources.schemas import SCHEMAS
+from issuepulse.sources.schemas import NEWS, SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,6 +35,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.load(table_path(tables_dir, name))
 
 
+def read_news(spark: SparkSession, path: str) -> DataFrame:
+    """The news table partitioned by ``written_date`` that ``append_news`` writes to ``path``."""
+    apply_session_settings(spark)
+    return spark.read.schema(StructType([*NEWS.fields, StructField("written_date", DateType())])).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, in whatever file system Spark finds it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

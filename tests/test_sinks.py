@@ -5,9 +5,11 @@ import os
 
 from issuepulse.operators.keywords import nest_keywords
 from issuepulse.plans.boards import frequent_words, keyword_results_export
-from issuepulse.plans.news import latest_per_url, upsert_by_url
+from issuepulse.plans.ingest import feed_page_rejects, feed_reject_replay
+from issuepulse.plans.news import latest_per_url, upsert_by_url, upsert_news
 from issuepulse.sources.schemas import NEWS
 from issuepulse.sources.sinks import append_news
+from issuepulse.sources.tables import read_news
 from tests.conftest import tables_dir
 
 SF = tables_dir("sf0.01")
@@ -53,3 +55,45 @@ def test_dedup_keeps_latest_then_greatest(spark):
                                   article("a", 8, "z")], NEWS)
     kept = latest_per_url(rows).collect()
     assert len(kept) == 1 and kept[0].title == "c"
+
+
+def on_day(day, *args):
+    row = list(article(*args))
+    row[3] = row[3].replace(day=day)
+    return tuple(row)
+
+
+def files_by_date(table):
+    return {date: sorted(os.listdir(os.path.join(table, date)))
+            for date in os.listdir(table) if date.startswith("written_date=")}
+
+
+def test_upsert_rewrites_only_the_dates_it_touches(spark, tmp_path):
+    table = str(tmp_path / "news")
+    stored = [on_day(1, "moved", 9, "old"), on_day(2, "b", 9, "b"), on_day(2, "b", 9, "b"), on_day(3, "c", 9, "c"),
+              on_day(4, "d", 12, "newest")]
+    append_news(spark.createDataFrame(stored, NEWS), table)
+    before = files_by_date(table)
+    # One article moves to another date, which leaves its old date empty; one version is outdated.
+    batch = spark.createDataFrame([on_day(3, "moved", 10, "new"), on_day(4, "d", 11, "outdated"),
+                                   on_day(5, "e", 9, "e")], NEWS)
+    expected = [("b", "b", 2), ("b", "b", 2), ("c", "c", 3), ("d", "newest", 4), ("e", "e", 5), ("moved", "new", 3)]
+    for _ in range(2):  # merging again changes nothing
+        assert [d.day for d in upsert_news(spark, table, batch)][-3:] == [3, 4, 5]
+        assert sorted((r.id, r.title, r.written_date.day) for r in read_news(spark, table).collect()) == expected
+    after = files_by_date(table)
+    assert after["written_date=2026-03-02"] == before["written_date=2026-03-02"]
+    assert upsert_news(spark, table, spark.createDataFrame([], NEWS)) == []
+    assert files_by_date(table) == after
+
+
+def test_second_replay_appends_nothing(spark, tmp_path):
+    places = {name: str(tmp_path / name) for name in ("news_table", "replayed")}
+    first = feed_reject_replay(spark, SF, quarantine=str(tmp_path / "first"), **places)
+    assert first.count() > 0 and read_news(spark, places["news_table"]).count() == first.count()
+    assert feed_reject_replay(spark, SF, quarantine=str(tmp_path / "second"), **places).count() == 0
+    assert read_news(spark, places["news_table"]).count() == first.count()
+    waiting = {r.page_key for r in spark.read.parquet(str(tmp_path / "first")).where("reason is not null").collect()}
+    done = {r.page_key for r in spark.read.parquet(places["replayed"]).collect()}
+    assert not waiting & done
+    assert waiting | done == {r.page_key for r in feed_page_rejects(spark, SF).collect()}
