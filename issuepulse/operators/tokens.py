@@ -9,12 +9,13 @@ on, so it adds no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuepulse.functions.text import particle_stem, title_words, topic_words
+from issuepulse.functions.text import cleanse, particle_stem, strip_tags, title_words, topic_words, words
+from issuepulse.operators.analyser import analyser_tokenizer
 
 
 def stopword_set(stopword_lines: DataFrame) -> DataFrame:
@@ -87,3 +88,29 @@ def lexicon_nouns(runs: DataFrame, row_keys: Sequence[str], lexicon: DataFrame,
         F.max(F.when(F.col("_hit"), F.col("_n"))).alias("_longest"))
     noun = F.coalesce(F.substring(run, F.lit(1), F.col("_longest")), particle_stem(run), run)
     return longest.select(*row_keys, run_col, noun.alias("noun"))
+
+
+def _noun_terms(nouns: DataFrame, stopwords: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Nouns of more than one letter that are no stopwords, in lower case."""
+    rows = nouns.where(F.length("noun") > 1)
+    if stopwords is not None:
+        rows = rows.join(stopwords.select(F.col("word").alias("noun")), "noun", "left_anti")
+    return rows.select(*keys, "pos", F.lower("noun").alias("term"))
+
+
+def lexicon_terms(lexicon: DataFrame):
+    """A term rule like ``explode_topic_tokens`` that gives nouns by ``lexicon_nouns``."""
+    def explode(docs: DataFrame, stopwords: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        runs = docs.select(*keys, F.posexplode(words(cleanse(strip_tags("title")))).alias("pos", "run"))
+        return _noun_terms(lexicon_nouns(runs, (*keys, "pos"), lexicon), stopwords, keys)
+    return explode
+
+
+def analysed_terms(analyser: Callable[[str], list[str]]):
+    """A term rule like ``explode_topic_tokens`` that gives the nouns a caller's analyser finds."""
+    nouns = analyser_tokenizer(analyser)
+
+    def explode(docs: DataFrame, stopwords: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        found = docs.select(*keys, F.posexplode(nouns(cleanse(strip_tags("title")))).alias("pos", "noun"))
+        return _noun_terms(found, stopwords, keys)
+    return explode

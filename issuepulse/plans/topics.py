@@ -5,32 +5,34 @@ words and stopwords removed, lower-cased), weighted as documents, vectorised
 with smoothed TF-IDF over each category's 500 most frequent terms, and fitted
 with ten LDA topics per category. A category's keywords are the terms that
 are among the five heaviest of some topic, scored by their summed rounded
-weights. The TF-IDF tables and the post-fit scoring are exact; the fit is a
-stochastic optimisation whose output varies with the seed.
+weights. The TF-IDF tables and the post-fit scoring are exact; the fit starts at
+random, so its output varies with the seed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuepulse.functions.timefns import DEFAULT_AS_OF
-from issuepulse.operators.tfidf import VOCAB_SIZE, TfidfModel
-from issuepulse.operators.tokens import stopword_set
+from issuepulse.operators.tfidf import VOCAB_SIZE, TermRule, TfidfModel
+from issuepulse.operators.tokens import analysed_terms, explode_topic_tokens, lexicon_terms, stopword_set
 from issuepulse.operators.topics import TopicFit, topic_keyword_scores, topic_top_terms
 from issuepulse.operators.windows import daily_weighted, weighted_documents
-from issuepulse.session import run_folder
+from issuepulse.session import shared_folder
 from issuepulse.sources.tables import read_table
 
 
 def tfidf_model(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
-                vocab_size: int = VOCAB_SIZE) -> TfidfModel:
-    """The TF-IDF tables of the boosted trailing day, per category."""
-    docs = weighted_documents(read_table(spark, tables_dir, "news"), as_of)
+                vocab_size: int = VOCAB_SIZE, category: str | None = None,
+                explode_terms: TermRule = explode_topic_tokens) -> TfidfModel:
+    """The TF-IDF tables of the boosted trailing day, per category (or for one ``category``)."""
+    docs = weighted_documents(read_table(spark, tables_dir, "news"), as_of, category=category)
     stop = stopword_set(read_table(spark, tables_dir, "stopwords"))
-    return TfidfModel(docs, stop, vocab_size)
+    return TfidfModel(docs, stop, vocab_size, explode_terms=explode_terms)
 
 
 def daily_tfidf_model(spark: SparkSession, tables_dir: str,
@@ -84,38 +86,61 @@ def topic_keyword_scores_of_table(spark: SparkSession, tables_dir: str) -> DataF
     return topic_keyword_scores(read_table(spark, tables_dir, "topic_weights"))
 
 
+def fit_topics(spark: SparkSession, model: TfidfModel, seed: int = 7) -> TopicFit:
+    """A topic model for each group of ``model``."""
+    shared_folder(spark)
+    return TopicFit(model.vectors, model.vocabulary, model.keys, seed=seed)
+
+
 def fit_day(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
-            seed: int | None = 7) -> tuple[TfidfModel, TopicFit]:
+            seed: int = 7, category: str | None = None) -> tuple[TfidfModel, TopicFit]:
     """TF-IDF and one fitted topic model per category for the trailing day."""
-    model = tfidf_model(spark, tables_dir, as_of)
-    fit = TopicFit(spark, model.vectors, model.docs, model.vocabulary, ["category"],
-                   run_folder(spark, "topic_fit"), seed=seed)
-    return model, fit
+    model = tfidf_model(spark, tables_dir, as_of, category=category)
+    return model, fit_topics(spark, model, seed)
 
 
 def lda_topic_fit(spark: SparkSession, tables_dir: str,
-                  as_of: dt.datetime | str = DEFAULT_AS_OF, seed: int | None = 7) -> DataFrame:
+                  as_of: dt.datetime | str = DEFAULT_AS_OF, seed: int = 7) -> DataFrame:
     """``(category, topic, term, weight)``: unnormalised topic-term weights per category."""
     return fit_day(spark, tables_dir, as_of, seed)[1].topic_terms()
 
 
 def document_topic_mixture(spark: SparkSession, tables_dir: str,
                            as_of: dt.datetime | str = DEFAULT_AS_OF,
-                           seed: int | None = 7) -> DataFrame:
+                           seed: int = 7) -> DataFrame:
     """``(category, title, mixture, top_topic)``: each document's topic mixture."""
-    return fit_day(spark, tables_dir, as_of, seed)[1].mixtures()
+    model, fit = fit_day(spark, tables_dir, as_of, seed)
+    return fit.mixtures(model.docs)
 
 
 def topic_keywords(spark: SparkSession, tables_dir: str,
-                   as_of: dt.datetime | str = DEFAULT_AS_OF, seed: int | None = 7) -> DataFrame:
-    """``(category, rank, keyword, counts, score)``: twenty topic keywords per category."""
-    return topic_keyword_scores(lda_topic_fit(spark, tables_dir, as_of, seed))
+                   as_of: dt.datetime | str = DEFAULT_AS_OF, seed: int = 7,
+                   category: str | None = None) -> DataFrame:
+    """``(category, rank, keyword, counts, score)``: twenty topic keywords per category.
+
+    ``category`` asks for one category: only its headlines are read and fitted.
+    """
+    return topic_keyword_scores(fit_day(spark, tables_dir, as_of, seed, category)[1].topic_terms())
+
+
+def topic_keywords_nouns(spark: SparkSession, tables_dir: str,
+                         as_of: dt.datetime | str = DEFAULT_AS_OF, category: str | None = None,
+                         analyser: Callable[[str], list[str]] | None = None, seed: int = 7) -> DataFrame:
+    """Topic keywords over nouns, so that a noun counts as one term whatever particle follows it.
+
+    Nouns come from the lexicon (longest known prefix, else the word without its particle),
+    or from ``analyser``, a Python callable from cleansed text to nouns. One-letter nouns and
+    stopwords are dropped. ``category`` asks for one category only.
+    """
+    explode_terms = analysed_terms(analyser) if analyser else lexicon_terms(read_table(spark, tables_dir, "noun_lexicon"))
+    model = tfidf_model(spark, tables_dir, as_of, category=category, explode_terms=explode_terms)
+    return topic_keyword_scores(fit_topics(spark, model, seed).topic_terms())
 
 
 def topic_keywords_daily(spark: SparkSession, tables_dir: str,
                          first: dt.datetime | str = "2026-03-02T00:00:00",
                          last: dt.datetime | str = "2026-03-31T00:00:00",
-                         seed: int | None = 7) -> DataFrame:
+                         seed: int = 7) -> DataFrame:
     """``(as_of, category, rank, keyword, counts, score)`` at each midnight.
 
     The trailing days ending at consecutive midnights do not overlap, so each
@@ -123,6 +148,4 @@ def topic_keywords_daily(spark: SparkSession, tables_dir: str,
     """
     keys = ["as_of", "category"]
     model = daily_tfidf_model(spark, tables_dir, first, last)
-    fit = TopicFit(spark, model.vectors, model.docs, model.vocabulary, keys,
-                   run_folder(spark, "topic_fit_daily"), seed=seed)
-    return topic_keyword_scores(fit.topic_terms(), keys=keys)
+    return topic_keyword_scores(fit_topics(spark, model, seed).topic_terms(), keys=keys)
