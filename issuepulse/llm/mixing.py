@@ -14,6 +14,7 @@ blocks: a shard works out its own counts by halving the range of shards down to
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -28,6 +29,7 @@ from issuepulse.sources.tables import read_table
 # form feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+WORD = re.compile(WORD_PATTERN)
 DOCS_PER_BUCKET = 1000
 # numpy draws hypergeometric counts only below this total; above it the spread of a
 # draw is under a ten-thousandth and the expected counts are used.
@@ -164,9 +166,28 @@ def _bucket_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str)
     return sizes.withColumn("bucket_start", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))
 
 
+def block_texts(text: str, start: int, block_words: int) -> list[str]:
+    """``text`` cut where a block ends, if its first word is number ``start`` of its source.
+
+    Parts keep the white space after their words.
+    """
+    edges = [word.start() for i, word in enumerate(WORD.finditer(text), start) if i == start or i % block_words == 0]
+    return [text[a:b] for a, b in zip(edges, [*edges[1:], len(text)])]
+
+
+def _cut(block_words: int) -> Callable[[Iterator[tuple[pd.Series, pd.Series]]], Iterator[pd.Series]]:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, starts in batches:
+            yield pd.Series([block_texts(t or "", s, block_words) for t, s in zip(texts, starts)], dtype=object)
+    return cut
+
+
 def _placed_words(docs: DataFrame, id_col: str, text_col: str, source_col: str, order: list,
                   buckets: DataFrame, block_words: int, with_text: bool) -> DataFrame:
-    """One row for each part of a document that lies in one block of its source."""
+    """One row for each part of a document that lies in one block of its source.
+
+    ``with_text`` adds the part's text and leaves out documents without words.
+    """
     # One row for each source, as collected for the targets.
     numbers = docs.sparkSession.createDataFrame(list(zip(order, range(len(order)))),
                                                 "mix_source string, source_no int")
@@ -189,8 +210,14 @@ def _placed_words(docs: DataFrame, id_col: str, text_col: str, source_col: str,
     start = F.col("bucket_start") + F.coalesce("at", F.lit(0))
     rows = rows.withColumn("start", start).withColumn("stop", start + F.col("size"))
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("stop") - 1) / block_words)
-    parts = rows.withColumn("block", F.explode_outer(
-        F.when(F.col("size") > 0, F.sequence(first.cast("long"), last.cast("long")))))
+    blocks = F.sequence(first.cast("long"), last.cast("long"))
+    if with_text:
+        # Each text is cut once, before its parts become rows.
+        texts = F.pandas_udf(_cut(block_words), "array<string>")("mix_text", "start")
+        rows = rows.where("size > 0").withColumn("part", F.explode(F.arrays_zip(blocks.alias("block"), texts.alias("text"))))
+        parts = rows.select(*[c for c in rows.columns if c not in ("mix_text", "part")], "part.block", "part.text")
+    else:
+        parts = rows.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, blocks)))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("stop"), (F.col("block") + 1) * block_words)
     return (parts.withColumn("first_word", begin - F.col("start"))
@@ -241,15 +268,15 @@ def mix_sources(docs: DataFrame, weights: Callable[[int], Sequence[float]] | dic
     buckets = _bucket_sizes(docs, id_col, text_col, source_col)
     plan, order, _, _ = _mix_plan(docs.sparkSession, buckets, weights, max_repeats, block_words, shard_blocks, seed)
     parts = _placed_words(docs, id_col, text_col, source_col, order, buckets, block_words, with_text=True)
-    pieces = F.regexp_extract_all("mix_text", F.lit(WORD_AND_SPACE), F.lit(0))
-    parts = parts.where("size > 0").select(
-        "source_no", "block", "in_block", "mix_id", "mix_source", "first_word", "part_words",
-        F.slice(pieces, (F.col("first_word") + 1).cast("int"), F.col("part_words").cast("int")).alias("words"))
+    parts = parts.select("source_no", "block", "in_block", "mix_id", "mix_source", "first_word", "part_words", "text")
     used = F.least("part_words", F.col("slot_words") - F.col("in_block"))
+    # Only the last slot of a source ends inside a part.
+    beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), F.lit(0)),
+                                     F.lit(1), used.cast("int")), "")
     return (parts.join(plan, ["source_no", "block"]).where(used > 0)
             .select("shard", "slot", F.col("in_block").alias("position"), F.col("mix_source").alias("source"),
                     F.col("mix_id").alias("doc_id"), "first_word", used.alias("n_words"),
-                    F.array_join(F.slice("words", F.lit(1), used.cast("int")), "").alias("text")))
+                    F.when(used < F.col("part_words"), beginning).otherwise(F.col("text")).alias("text")))
 
 
 def mix_usage(docs: DataFrame, weights: Callable[[int], Sequence[float]] | dict = cycled_weights, *,

@@ -65,6 +65,12 @@ def test_mix_takes_the_target_and_keeps_texts(spark, odd_docs):
     assert mixing.mix_usage(odd_docs.where("false")).count() == 0
 
 
+def test_texts_are_cut_at_the_ends_of_blocks():
+    assert mixing.block_texts("  a b\n c d  e ", 3, 4) == ["a ", "b\n c d  e "]
+    assert mixing.block_texts("a b c", 0, 1) == ["a ", "b ", "c"]
+    assert mixing.block_texts("", 5, 4) == mixing.block_texts(" ", 4, 4) == []
+
+
 def test_near_copies_equal_brute_force(spark):
     rng, texts = random.Random(4), []
     for i in range(12):
