@@ -2,8 +2,9 @@
 
 A page is read as a sequence of words and tags. Words score positive and tags negative, by
 weights learned from labelled pages; one linear scan finds the contiguous stretch with the
-highest sum. Elements that labelled pages never use for the main text (menus, adverts,
-comments and the like) are left out wherever they stand.
+highest sum. Elements that are never main text by their tag, or by the weights that labelled
+pages give to their names (menus, adverts, comments and the like), are left out wherever
+they stand.
 """
 
 from __future__ import annotations
@@ -30,7 +31,10 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-# An element whose names weigh less than this is not part of the main text.
+# Tags that tell by themselves that an element is around the main text. Others, such as lists
+# and sections, hold text of either kind, so only the names of such elements count.
+AROUND_TAGS = frozenset("aside footer form header nav".split())
+# An element that weighs less than this is not part of the main text.
 AROUND = -1.0
 # Any tag costs this much, so that a stretch of many tags and few words doesn't pay.
 TAG_COST = -0.1
@@ -96,8 +100,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
                 texts.append((at, block, " "))
             score = LANDMARK_COST if value in LANDMARKS else TAG_COST
             if kind == "open" and value not in EMPTY:
-                weight = sum(weights.get(n, 0.0) for n in _names(
-                    value, attributes, any(t in ("article", "main") for t, _ in stack)))
+                tag, *names = _names(value, attributes, any(t in ("article", "main") for t, _ in stack))
+                telling = tag in AROUND_TAGS or tag in INLINE
+                weight = sum(weights.get(n, 0.0) for n in ([tag] if telling else []) + names)
                 aside = weight < AROUND and value not in INLINE and value not in ("html", "body", "main", "article")
                 stack.append((value, aside))
                 around += aside

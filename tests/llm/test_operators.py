@@ -198,6 +198,14 @@ def test_pages(spark):
     assert [r[0] for r in rows.collect()][1:] == ["", "", ""]
 
 
+def test_sections_and_numbered_lists_of_an_article_are_kept():
+    page = ("<body><nav><ol><li>Home</li></ol></nav><article><h1>Knots</h1><section><h2>Bowline</h2><p>It holds well.</p></section>"
+            "<section><ol><li>Make a loop.</li><li>Pull it tight.</li></ol></section></article>"
+            "<section id=comments><ol><li>Thank you for this</li></ol></section></body>")
+    assert pages.main_text(page, pages.learn_weights(LABELLED_PAGES)) == (
+        "Knots\nBowline\nIt holds well.\nMake a loop.\nPull it tight.")
+
+
 def test_trees_learn_a_rule_that_needs_two_features():
     rng = np.random.default_rng(1)
     x = rng.random((3000, 3))
