@@ -1,10 +1,9 @@
 """Extract the main text of web pages.
 
-A page is read as a sequence of words and tags. Words score positive and tags negative, by
-weights learned from labelled pages; one linear scan finds the contiguous stretch with the
-highest sum. Elements that are never main text by their tag, or by the weights that labelled
-pages give to their names (menus, adverts, comments and the like), are left out wherever
-they stand.
+A page is read as a sequence of blocks of words. Words score positive and the tags between
+blocks negative; one linear scan finds the contiguous stretch with the highest sum. Elements
+that are never main text by their tag, or by the weights that labelled pages give to their
+names (menus, adverts, comments and the like), are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -34,7 +33,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 # Tags that tell by themselves that an element is around the main text. Others, such as lists
 # and sections, hold text of either kind, so only the names of such elements count.
 AROUND_TAGS = frozenset("aside footer form header nav".split())
-# An element that weighs less than this is not part of the main text.
+# An element that weighs less than this is not part of the main text; one that weighs more
+# than its opposite holds main text.
 AROUND = -1.0
 # Any tag costs this much, so that a stretch of many tags and few words doesn't pay.
 TAG_COST = -0.1
@@ -82,49 +82,57 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The main text, one line for each block; empty if the page has none."""
-    stack: list[tuple[str, bool]] = []
-    around = 0  # open elements that are not main text
-    block, best, start, total, at = 0, (0.0, 0, 0), 0, 0.0, 0
-    texts: list[tuple[int, int, str]] = []  # place in the sequence, block, text
+    stack: list[tuple[str, bool, bool]] = []
+    around = inside = links = 0  # open elements that are not main text, that hold it, and links
+    texts: list[list[str]] = [[]]  # of each block
+    costs = [0.0]  # of the tag before each block
+    plain, linked = [0], [0]  # words of each block, and its pieces of link text if it has no other text
     for kind, value, attributes in _elements(page):
-        at += 1
         if kind == "text":
-            if around:
-                continue
-            text = html.unescape(value)
-            texts.append((at, block, text))
-            score = float(len(text.split()))
-        else:
-            block += value not in INLINE
-            if value == "br" and not around:
-                texts.append((at, block, " "))
-            score = LANDMARK_COST if value in LANDMARKS else TAG_COST
-            if kind == "open" and value not in EMPTY:
-                tag, *names = _names(value, attributes, any(t in ("article", "main") for t, _ in stack))
-                telling = tag in AROUND_TAGS or tag in INLINE
-                weight = sum(weights.get(n, 0.0) for n in ([tag] if telling else []) + names)
-                aside = weight < AROUND and value not in INLINE and value not in ("html", "body", "main", "article")
-                stack.append((value, aside))
-                around += aside
-                score += 0.0 if aside else min(weight, 0.0)  # what is left out can't cost more
-            elif kind == "close" and any(t == value for t, _ in stack):
-                while True:
-                    tag, aside = stack.pop()
-                    around -= aside
-                    if tag == value:
-                        break
-            elif kind == "close":
-                continue
+            if not around:
+                text = html.unescape(value)
+                texts[-1].append(text)
+                plain[-1] += len(text.split())
+                if inside or not links and any(c.isalnum() for c in text):
+                    linked[-1] = -1
+                elif links and linked[-1] >= 0 and not text.isspace():
+                    linked[-1] += 1
+            continue
+        if value == "br" and not around:
+            texts[-1].append(" ")
+        cost = 0.0 if around else LANDMARK_COST if value in LANDMARKS else TAG_COST
+        if kind == "open" and value not in EMPTY:
+            tag, *names = _names(value, attributes, any(t in LANDMARKS for t, _, _ in stack))
+            weight = sum(weights.get(n, 0.0) for n in ([tag] if tag in AROUND_TAGS else []) + names)
+            block = value not in INLINE and value not in ("html", "body")
+            aside = block and value not in LANDMARKS and weight < AROUND
+            main = block and (value in LANDMARKS or weight > -AROUND)
+            if not around and not aside:  # what is left out can't cost more
+                cost += min(weight, 0.0)
+            stack.append((value, aside, main))
+            around, inside, links = around + aside, inside + main, links + (value == "a")
+        elif kind == "close" and any(t == value for t, _, _ in stack):
+            while True:
+                tag, aside, main = stack.pop()
+                around, inside, links = around - aside, inside - main, links - (tag == "a")
+                if tag == value:
+                    break
+        elif kind == "close":
+            cost = 0.0
+        if value not in INLINE:
+            texts.append([])
+            costs.append(cost)
+            plain.append(0)
+            linked.append(0)
+    best, start, total = (0.0, 0, 0), 0, 0.0
+    for at, (cost, words, pieces) in enumerate(zip(costs, plain, linked)):
+        total += cost
         if total <= 0:
             total, start = 0.0, at
-        total += score
+        total += words + max(pieces, 0) * weights.get("a", 0.0)  # a menu, unless it stands in the main text
         if total > best[0]:
-            best = (total, start, at)
-    blocks: dict[int, list[str]] = defaultdict(list)
-    for place, number, text in texts:
-        if best[1] <= place <= best[2]:
-            blocks[number].append(text)
-    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
+            best = (total, start, at + 1)
+    lines = (" ".join("".join(parts).split()) for parts in texts[best[1]:best[2]])
     return "\n".join(line for line in lines if line)
 
 

@@ -206,6 +206,15 @@ def test_sections_and_numbered_lists_of_an_article_are_kept():
         "Knots\nBowline\nIt holds well.\nMake a loop.\nPull it tight.")
 
 
+@pytest.mark.parametrize("element", ["article", "div class=post"])
+def test_links_of_an_article_are_kept(element):
+    page = (f"<body><ul><li><a>Home</a><li><a>Sport</a></ul><{element}><h1>Soup</h1><p><a>Cooks</a> like it hot.</p>"
+            f"<p>Read more in our <a>archive</a>.</p><ul><li><a>Bread</a></li><li><a>Salt</a></li></ul></{element.split()[0]}>"
+            "<ul><li><a>Imprint</a></li></ul></body>")
+    assert pages.main_text(page, pages.learn_weights(LABELLED_PAGES)) == (
+        "Soup\nCooks like it hot.\nRead more in our archive.\nBread\nSalt")
+
+
 def test_trees_learn_a_rule_that_needs_two_features():
     rng = np.random.default_rng(1)
     x = rng.random((3000, 3))
