@@ -2,9 +2,9 @@
 
 Texts are compared by their five-word shingles. A ProbMinHash sketch keeps, for each of
 its registers, the shingle that arrives first when every shingle sends arrivals as a
-Poisson process whose rate is the shingle's weight; two texts agree in a register with
-the probability Jaccard similarity of their weighted shingles. Bands of registers bring
-likely copies together, and the Jaccard similarity of the full shingle sets decides.
+Poisson process. All distinct shingles weigh the same, however often a text repeats them,
+so two texts agree in a register with the Jaccard similarity of their shingle sets. Bands
+of registers bring likely copies together, and the same similarity of the full sets decides.
 
 Members of a band are not compared all with all. Each is compared with the band's hubs:
 the text that shares most bands with others, as an original among its edited copies
@@ -103,8 +103,8 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             texts = batch["text"].iloc[part].tolist()
-            text, shingle, count = weighted_shingles(texts)
-            sketch = prob_min_hash(text, shingle, 1 + np.log(count), len(texts), BANDS * BAND_ROWS)
+            text, shingle, _ = weighted_shingles(texts)
+            sketch = prob_min_hash(text, shingle, np.ones(len(text)), len(texts), BANDS * BAND_ROWS)
             band = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(texts), axis=0)
             for r in range(BAND_ROWS):
                 band = mix(band * np.uint64(31) + sketch[:, r::BAND_ROWS])

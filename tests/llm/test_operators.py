@@ -92,6 +92,13 @@ def test_near_copies_equal_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+def test_copies_with_a_repeated_line_are_found(spark):
+    texts = [t for i in range(12) for t in (prose(300 + i, 84), prose(300 + i, 84) + (" " + prose(400 + i, 12)) * 200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(24)}
+
+
 def test_copies_of_odd_rows(spark, odd_docs):
     got = near_duplicates.near_duplicates(odd_docs).collect()
     assert len(got) == 9
