@@ -1,9 +1,9 @@
 """Find test items that leaked into training documents.
 
-Short word sequences of the test items serve as seeds. Sequences that many documents hold
-by chance are left out; where a document holds a seed, a Smith-Waterman alignment of the
-item with the words around it scores the passage, so edited and partly reworded copies
-count too.
+Short word sequences of the test items serve as seeds. Where a document holds a seed and
+enough of the item's words around it, a Smith-Waterman alignment of the item with these
+words scores the passage, so edited and partly reworded copies count too. Every seed counts,
+in however many documents it occurs, so an item is found in any number of copies.
 
 Test items are sent to the tasks in blocks of a bounded number of words, and every block is
 searched in all documents; documents are never shuffled.
@@ -23,14 +23,14 @@ from issuepulse.llm.common import mix, saved, text_slices, word_hashes
 from issuepulse.sources.tables import read_table
 
 SEED_WORDS = 4
-# A seed in over this many times more documents than half of its item's seeds is a common phrase.
-COMMON_FACTOR = 20
 # Share of an item's words that must align, net of changed, missing and added words.
 MIN_SCORE = 0.5
 # Items of fewer words are too short to tell a leak from chance, and are not searched.
 MIN_ITEM_WORDS = 8
 BLOCK_WORDS = 1_000_000
 ALIGN_CELLS = 20_000_000
+# Matches of seeds that are followed up at a time.
+MAX_HITS = 1_000_000
 
 
 def _seeds(words: np.ndarray) -> np.ndarray:
@@ -69,58 +69,49 @@ class ItemBlock:
     """Some test items, ready to be looked for in documents."""
 
     def __init__(self, ids: list, texts: list[str]):
-        words, counts = word_hashes(texts)
-        self.items = [w for w in np.split(words, np.cumsum(counts)[:-1])] if texts else []
+        self.words, self.length = word_hashes(texts)
+        self.start = np.cumsum(self.length) - self.length
         self.ids = ids
-        seeds = [_seeds(w) if len(w) >= MIN_ITEM_WORDS else w[:0] for w in self.items]
-        self.seed = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-        self.item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
-        self.place = np.concatenate([np.arange(len(s)) for s in seeds] + [np.zeros(0, int)]).astype(np.int64)
-        self._sort(np.ones(len(self.seed), dtype=bool))
-
-    def _sort(self, keep: np.ndarray) -> None:
-        order = np.flatnonzero(keep)[np.argsort(self.seed[keep], kind="stable")]
-        self.seed, self.item, self.place = self.seed[order], self.item[order], self.place[order]
+        seeds = [_seeds(self.words[a:a + n]) if n >= MIN_ITEM_WORDS else self.words[:0]
+                 for a, n in zip(self.start, self.length)]
+        seed = np.concatenate([*seeds, np.zeros(0, np.uint64)])
+        order = np.argsort(seed, kind="stable")
+        self.seed = seed[order]
+        self.item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[order]
+        self.place = np.concatenate([np.arange(len(s)) for s in seeds] + [np.zeros(0, int)]).astype(np.int64)[order]
         self.seen = np.zeros(1 << 22, dtype=bool)  # most words of a document stop at this table
         self.seen[(self.seed & np.uint64((1 << 22) - 1)).astype(np.int64)] = True
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``words`` and rows of the seed table that match."""
+    def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in ``words`` and rows of the seed table that match, about ``MAX_HITS`` at a time."""
         seeds = _seeds(words)
         at = np.flatnonzero(self.seen[(seeds & np.uint64((1 << 22) - 1)).astype(np.int64)])
         low = np.searchsorted(self.seed, seeds[at], "left")
         n = np.searchsorted(self.seed, seeds[at], "right") - low
-        row = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        return np.repeat(at, n), row
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(n) // MAX_HITS)) + 1):
+            size = n[part]
+            yield np.repeat(at[part], size), np.repeat(low[part] - (np.cumsum(size) - size), size) + np.arange(size.sum())
 
-    def drop_common(self, documents: dict[int, int]) -> None:
-        """Leave out seeds that far more documents hold than their item's other seeds."""
-        seen = np.array([documents.get(s, 0) for s in self.seed.astype(np.int64).tolist()], dtype=float)
-        usual = pd.Series(seen).groupby(self.item).transform("median").to_numpy() if len(seen) else seen
-        self._sort(seen <= COMMON_FACTOR * np.maximum(usual, 1))
 
+def _may_align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Whether each passage holds as many of its item's words as the least score takes.
 
-def _count_seeds(block: ItemBlock) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            total: dict[int, int] = {}
-            for part in text_slices(batch["text"]):
-                words, counts = word_hashes(batch["text"].iloc[part].tolist())
-                at, row = block.hits(words)
-                document = np.searchsorted(np.cumsum(counts), at, "right")
-                pairs = np.unique(np.stack([document.astype(np.int64), block.seed[row].astype(np.int64)]), axis=1)
-                for seed, n in zip(*np.unique(pairs[1], return_counts=True)):
-                    total[int(seed)] = total.get(int(seed), 0) + int(n)
-            yield pd.DataFrame({"seed": list(total), "n": list(total.values())}, dtype="int64")
-    return count
+    Words are told apart by their place in a small table, so a passage may pass by chance
+    but none that aligns is turned away.
+    """
+    size = np.uint64(8 * items.shape[1])
+    row = np.arange(len(items))[:, None]
+    held = np.zeros((len(items), int(size)), dtype=bool)
+    held[row, (passages % size).astype(np.int64)] = True
+    common = held[row, (items % size).astype(np.int64)] & (items != 0)
+    return common.sum(axis=1) >= MIN_SCORE * (items != 0).sum(axis=1)
 
 
 def _find_items(block: ItemBlock) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    length = np.array([len(w) for w in block.items], dtype=np.int64)
+    length = block.length
 
-    def passages(words: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    def aligned(words: np.ndarray, counts: np.ndarray, at: np.ndarray, row: np.ndarray) -> Iterator[pd.DataFrame]:
         ends = np.cumsum(counts)
-        at, row = block.hits(words)
         document = np.searchsorted(ends, at, "right")
         inside = at + SEED_WORDS <= ends[document]
         at, row, document = at[inside], row[inside], document[inside]
@@ -130,30 +121,36 @@ def _find_items(block: ItemBlock) -> Callable[[Iterator[pd.DataFrame]], Iterator
         windows = pd.DataFrame({"document": document, "item": item,
                                 "step": np.floor_divide(begin, length[item])}).drop_duplicates()
         windows = windows.sort_values("item", key=lambda i: length[i], kind="stable")
-        found = []
         while len(windows):
             n = max(1, ALIGN_CELLS // (3 * int(length[windows["item"].iloc[-1]]) + 1))
             now, windows = windows.iloc[:n], windows.iloc[n:]
             size = length[now["item"]]
             longest = int(size.max())
-            wanted = np.zeros((len(now), longest), dtype=np.uint64)
-            for k, i in enumerate(now["item"]):
-                wanted[k, :length[i]] = block.items[i]
+            inner = np.arange(longest)
+            wanted = np.where(inner < size[:, None], block.words[np.minimum(
+                block.start[now["item"]][:, None] + inner, len(block.words) - 1)], np.uint64(0))
             start = np.maximum(now["step"].to_numpy() * size - size // 2, 0)
             where = start[:, None] + np.arange(3 * longest)
             here = now["document"].to_numpy()
             valid = (where < counts[here][:, None]) & (np.arange(3 * longest) < 3 * size[:, None])
-            text = np.where(valid, words[np.minimum((ends - counts)[here][:, None] + where, len(words) - 1)], 0)
+            text = np.where(valid, words[np.minimum((ends - counts)[here][:, None] + where, len(words) - 1)], np.uint64(0))
+            likely = _may_align(wanted, text)
+            wanted, text, start, here, size = (x[likely] for x in (wanted, text, start, here, size))
+            if not len(wanted):
+                continue
             score, end = align(wanted, text)
             _, back = align(wanted[:, ::-1], text[:, ::-1])
-            found.append(pd.DataFrame({
-                "document": here, "item": now["item"].to_numpy(), "score": score / size,
-                "first_word": start + 3 * longest - back, "last_word": start + end - 1}))
+            out = pd.DataFrame({
+                "document": here, "item": now["item"].to_numpy()[likely], "score": score / size,
+                "first_word": start + 3 * longest - back, "last_word": start + end - 1})
+            yield out[out["score"] >= MIN_SCORE]
+
+    def passages(words: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        found = [out for at, row in block.hits(words) for out in aligned(words, counts, at, row)]
         if not found:
             return pd.DataFrame({"document": [], "item": [], "score": [], "first_word": [], "last_word": []})
-        out = pd.concat(found)
-        out = out[out["score"] >= MIN_SCORE]
-        return out.sort_values(["score", "first_word"], ascending=[False, True]).drop_duplicates(["document", "item"])
+        return pd.concat(found).sort_values(["score", "first_word"], ascending=[False, True]).drop_duplicates(
+            ["document", "item"])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -188,8 +185,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for i in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == i).collect()
         block = ItemBlock([r.item_id for r in rows], [r.text for r in rows])
-        counts = texts.select("text").mapInPandas(_count_seeds(block), "seed long, n long")
-        block.drop_common({r.seed: r.n for r in counts.groupBy("seed").agg(F.sum("n").alias("n")).collect()})
         found.append(texts.mapInPandas(_find_items(block), schema))
     return reduce(DataFrame.union, found)
 

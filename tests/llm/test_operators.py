@@ -176,6 +176,17 @@ def test_edited_test_items_are_found(spark):
     assert decontamination.leaked_items(docs, items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("copies", [20, 21, 1000])
+def test_an_edited_item_is_found_in_any_number_of_copies(spark, copies):
+    item = prose(51, 38).split()
+    edited = ["changed" if i in (5, 11, 18, 25, 31) else w for i, w in enumerate(item)]
+    # One document more holds the item as it is, so its other seeds occur too.
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)} {' '.join(edited if i else item)}") for i in range(copies + 1)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.leaked_items(docs, items).count() == copies + 1
+
+
 def test_best_labels_equal_all_paths():
     rng = np.random.default_rng(2)
     counts = np.array([3, 0, 5, 1])
