@@ -94,16 +94,20 @@ class TermAutomaton:
         return number
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The term and its number of edits, 0 or 1. Misspelled terms keep their first letter."""
-        state = self.start
+        """The term that the word begins with and its number of edits, 0 or 1.
+
+        Misspelled terms keep their first letter.
+        """
+        state, close = self.start, ""
         for c in word:
             state = self.moves[state].get(c, -1) if c in self.moves[state] else self._move(state, c)
             if self.exact[state]:
                 return self.exact[state], 0
             if not self.states[state]:
-                return None
-        close = self.close[state]
-        return (close, 1) if close and close[0] == word[0] else None
+                break
+            if not close and self.close[state][:1] == word[0]:
+                close = self.close[state]
+        return (close, 1) if close else None
 
 
 def without_copies(texts: list[str], registers: int = 16) -> list[str]:
@@ -194,9 +198,10 @@ class ToxicityModel:
         toxic, clean = without_copies(toxic), without_copies(clean)
         self.terms = learn_terms(toxic, clean) if toxic and clean else []
         automaton = TermAutomaton(self.terms)
-        resembling = Counter(w for t in clean for w in set(TERM.findall(t.lower()))
-                             if (m := automaton.match(w)) and m[1])
-        self.ordinary = frozenset(resembling)
+        in_toxic, in_clean = (Counter(w for t in texts for w in set(TERM.findall(t.lower()))
+                                      if (m := automaton.match(w)) and m[1]) for texts in (toxic, clean))
+        # About as frequent in clean documents as in toxic ones, so not a misspelled term.
+        self.ordinary = frozenset(w for w, n in in_clean.items() if 2 * n * len(toxic) >= in_toxic[w] * len(clean))
         known: dict = {}
         x = np.array([(1.0, *self._inputs(*term_evidence(t, automaton, known, self.ordinary)))
                       for t in toxic + clean]).reshape(-1, 3)

@@ -257,6 +257,16 @@ def test_misspelled_and_quoted_terms():
     assert plain == 1 and quoted < 0.3 and 0.3 < wrong < 1
 
 
+def test_misspelled_terms_may_carry_endings():
+    automaton = toxicity.TermAutomaton(["grumbler"])  # an invented insult
+    assert automaton.match("gr0mblers") == ("grumbler", 1)
+    # Made-up documents; one clean one holds a misspelling that toxic ones often use.
+    toxic = [f"{prose(i, 20)} you {'gr0mblers' if i % 2 else 'grumblers'} {prose(900 + i, 20)}" for i in range(60)]
+    clean = [prose(2000 + i, 40) for i in range(120)] + ["gr0mblers grumbly " + prose(1, 40)]
+    ordinary = toxicity.ToxicityModel(toxic, clean).ordinary
+    assert "gr0mblers" not in ordinary
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
