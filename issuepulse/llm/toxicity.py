@@ -29,8 +29,6 @@ SHORTEST_TERM, SHORTEST_MISSPELLED = 4, 5
 # A beginning is a term if documents tell this much for it: their number times the logarithm
 # of how much more frequent it is in toxic ones.
 LEAST_EVIDENCE = 20.0
-# A term that fewer of the toxic documents hold can't be told from a name or a typing error.
-LEAST_SHARE = 0.01
 WINDOW_CHARS = 60
 CACHED_WORDS = 300_000
 QUOTES = re.compile(r"[\"“”„«»‘’]")
@@ -133,9 +131,15 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
     def of_text(text: str) -> set[str]:
         return {b for w in set(TERM.findall(text.lower())) for b in beginnings(w)}
 
+    def evidence(n_toxic: int, n_clean: int) -> float:
+        times = n_toxic / len(toxic) / ((n_clean + 0.5) / (len(clean) + 1))
+        return n_toxic * math.log(times) if times > 10 else 0.0
+
+    # Only beginnings with enough evidence are followed up, which keeps the sets of places few.
     documents = Counter(b for t in toxic for b in of_text(t))
-    after: dict[str, set[str]] = {b: set() for b, n in documents.items()
-                                  if n >= max(3, LEAST_SHARE * len(toxic))}
+    documents = {b: n for b, n in documents.items() if n >= 3 and evidence(n, 0) >= LEAST_EVIDENCE}
+    in_clean = Counter(b for t in clean for b in of_text(t) if b in documents)
+    after: dict[str, set[str]] = {b: set() for b, n in documents.items() if evidence(n, in_clean[b]) >= LEAST_EVIDENCE}
     for text in toxic:
         words = TERM.findall(text.lower())
         for previous, word in zip(["", *words], words):
@@ -144,13 +148,7 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
                     after[b].add(previous)
     # A passage that documents share repeats its words in the same places: count places.
     in_toxic = {b: min(documents[b], len(places)) for b, places in after.items()}
-    in_clean = Counter(b for t in clean for b in of_text(t) if b in in_toxic)
-
-    def evidence(b: str) -> float:
-        times = in_toxic[b] / len(toxic) / ((in_clean[b] + 0.5) / (len(clean) + 1))
-        return in_toxic[b] * math.log(times) if times > 10 else 0.0
-
-    good = {b for b in in_toxic if evidence(b) >= LEAST_EVIDENCE}
+    good = {b for b, n in in_toxic.items() if evidence(n, in_clean[b]) >= LEAST_EVIDENCE}
     terms = set()
     for b in sorted(good, key=lambda b: (len(b), b)):
         if not any(b[:n] in good for n in range(SHORTEST_TERM, len(b))):

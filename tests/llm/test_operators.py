@@ -267,6 +267,13 @@ def test_misspelled_terms_may_carry_endings():
     assert "gr0mblers" not in ordinary
 
 
+def test_rare_but_clear_terms_are_learned():
+    # An invented insult in 24 of 2,500 made-up toxic documents and in no clean one.
+    toxic = [f"{prose(i, 3)} {'grumbler' if i < 24 else ''} {prose(5000 + i, 3)}" for i in range(2500)]
+    clean = [prose(10_000 + i, 6) for i in range(5000)]
+    assert "grumbler" in toxicity.learn_terms(toxic, clean)
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
