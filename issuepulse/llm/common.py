@@ -16,6 +16,8 @@ WORD = re.compile(r"\w+")
 # Texts are handled in slices of about this many characters, which bounds a
 # task's memory whatever the batch size and the length of the documents.
 SLICE_CHARS = 1_500_000
+# Rows of a label that a model needs to know it by.
+LEAST_OF_LABEL = 20
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
@@ -85,6 +87,31 @@ def labelled_sample(docs: DataFrame, text_col: str, label: Column, max_rows: int
     if total > max_rows:
         share = int(max_rows / total * 1_000_000)
         rows = rows.where(F.pmod(F.xxhash64(order), F.lit(1_000_000)) < share)
+    return _collected(rows, text_col, label, order)
+
+
+def sample_of_each_label(docs: DataFrame, text_col: str, label: Column, max_rows: int,
+                         keep: Column, order: Column) -> list[tuple[str, object]]:
+    """Like ``labelled_sample``, with a fair part of the rows for each label.
+
+    Labels with few rows give all of them; the others share what is left alike, and
+    each gives at least about ``LEAST_OF_LABEL`` rows.
+    """
+    rows = docs.where(keep & label.isNotNull() & F.col(text_col).isNotNull())
+    counts = {r.label: r.n for r in rows.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    left, most = max_rows, 0
+    for i, n in enumerate(sorted(counts.values())):
+        most = max(left // (len(counts) - i), LEAST_OF_LABEL)
+        left -= min(n, most)
+    # Hashes are spread evenly over all 64-bit integers.
+    limits = {name: int(-2**63 + most / n * 2**64) for name, n in counts.items() if n > most}
+    if limits:
+        limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[label]
+        rows = rows.where(limit.isNull() | (F.xxhash64(order) < limit))
+    return _collected(rows, text_col, label, order)
+
+
+def _collected(rows: DataFrame, text_col: str, label: Column, order: Column) -> list[tuple[str, object]]:
     picked = rows.select(F.col(text_col).alias("text"), label.alias("label"),
                          F.xxhash64(order).alias("h"))
     return [(r.text, r.label) for r in sorted(picked.collect(), key=lambda r: (r.h, r.text))]

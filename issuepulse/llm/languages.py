@@ -16,14 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import held_out, labelled_sample, mix, text_slices
+from issuepulse.llm.common import held_out, mix, sample_of_each_label, text_slices
 from issuepulse.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 NGRAMS = (1, 2, 3, 4)
 SWITCH_PENALTY = 12.0
-# Documents that a model learns from, at most.
+# Documents that a model learns from, at most, unless there are very many languages.
 TRAINING_DOCUMENTS = 4000
 # A language seen in a script in fewer of its words than this isn't expected there.
 SCRIPT_SHARE = 0.005
@@ -167,8 +167,8 @@ def language_spans(text: Column | str, model: LanguageModel) -> Column:
 
 def fit_languages(docs: DataFrame, keep: Column, max_documents: int = TRAINING_DOCUMENTS, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from the labelled documents where ``keep`` holds, at most ``max_documents``."""
-    return LanguageModel(labelled_sample(docs, text_col, F.col(lang_col), max_documents, keep, F.col(id_col)))
+    """Learn from about ``max_documents`` labelled documents where ``keep`` holds, of every language."""
+    return LanguageModel(sample_of_each_label(docs, text_col, F.col(lang_col), max_documents, keep, F.col(id_col)))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

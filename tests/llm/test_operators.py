@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from issuepulse.llm import decontamination, languages, mixing, near_duplicates, pages, quality, secrets, toxicity, vectors
+from issuepulse.llm.common import sample_of_each_label
 from issuepulse.llm.components import connected_components
 from issuepulse.llm.page_examples import LABELLED_PAGES
 from issuepulse.llm.token_counts import WORD_END, PieceCounter
@@ -198,6 +199,15 @@ def test_best_labels_equal_all_paths():
         assert paths[int(np.argmax(value))] == got[start:start + n].tolist()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the house and the river", "en") for i in range(3000)] + [(i, "talo ja joki", "fi") for i in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = sample_of_each_label(docs, "text", F.col("lang"), 100, F.lit(True), F.col("doc_id"))
+    labels = [label for _, label in sample]
+    assert labels.count("fi") == 3 and 60 < labels.count("en") < 140
+    assert languages.fit_languages(docs, F.lit(True), max_documents=100).languages == ["en", "fi"]
+
+
 def test_language_spans_of_mixed_text(spark):
     model = languages.LanguageModel([("the house and the river with this " * 20, "en"), ("дом и река это всегда " * 20, "ru"),
                                      ("das haus und der fluss ich nicht " * 20, "de")])
