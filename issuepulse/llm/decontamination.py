@@ -25,7 +25,7 @@ from issuepulse.sources.tables import read_table
 SEED_WORDS = 4
 # Share of an item's words that must align, net of changed, missing and added words.
 MIN_SCORE = 0.5
-# Items of fewer words are too short to tell a leak from chance, and are not searched.
+# Items of fewer words are too short to tell an edited copy from chance: only exact copies count.
 MIN_ITEM_WORDS = 8
 BLOCK_WORDS = 1_000_000
 ALIGN_CELLS = 20_000_000
@@ -33,11 +33,11 @@ ALIGN_CELLS = 20_000_000
 MAX_HITS = 1_000_000
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of ``SEED_WORDS`` words."""
-    n = max(0, len(words) - SEED_WORDS + 1)
+def _seeds(words: np.ndarray, size: int = SEED_WORDS) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    n = max(0, len(words) - size + 1)
     out = np.zeros(n, dtype=np.uint64)
-    for j in range(SEED_WORDS):
+    for j in range(size):
         out = out * np.uint64(0x9E3779B97F4A7C15) + words[j:j + n]
     return mix(out)
 
@@ -82,6 +82,27 @@ class ItemBlock:
         self.seen = np.zeros(1 << 22, dtype=bool)  # most words of a document stop at this table
         self.seen[(self.seed & np.uint64((1 << 22) - 1)).astype(np.int64)] = True
 
+        self.short: list[tuple[int, np.ndarray, np.ndarray]] = []  # number of words, sorted hashes, items
+        for n in range(1, MIN_ITEM_WORDS):
+            item = np.flatnonzero(self.length == n)
+            if len(item):
+                whole = np.concatenate([_seeds(self.words[a:a + n], n) for a in self.start[item]])
+                order = np.argsort(whole, kind="stable")
+                self.short.append((n, whole[order], item[order]))
+
+    def exact_copies(self, words: np.ndarray, counts: np.ndarray) -> Iterator[pd.DataFrame]:
+        """The first copy of each short item in each document."""
+        ends = np.cumsum(counts)
+        for n, whole, item in self.short:
+            runs = _seeds(words, n)
+            at = np.flatnonzero(whole[np.minimum(np.searchsorted(whole, runs), len(whole) - 1)] == runs)
+            document = np.searchsorted(ends, at, "right")
+            found = pd.DataFrame({"document": document, "at": at, "run": runs[at]})[at + n <= ends[document]]
+            found = found.drop_duplicates(["document", "run"]).merge(pd.DataFrame({"run": whole, "item": item}), on="run")
+            first = found["at"] - (ends - counts)[found["document"]]
+            yield pd.DataFrame({"document": found["document"], "item": found["item"], "score": 1.0,
+                                "first_word": first, "last_word": first + n - 1})
+
     def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in ``words`` and rows of the seed table that match, about ``MAX_HITS`` at a time."""
         seeds = _seeds(words)
@@ -147,6 +168,7 @@ def _find_items(block: ItemBlock) -> Callable[[Iterator[pd.DataFrame]], Iterator
 
     def passages(words: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
         found = [out for at, row in block.hits(words) for out in aligned(words, counts, at, row)]
+        found += block.exact_copies(words, counts)
         if not found:
             return pd.DataFrame({"document": [], "item": [], "score": [], "first_word": [], "last_word": []})
         return pd.concat(found).sort_values(["score", "first_word"], ascending=[False, True]).drop_duplicates(
@@ -171,7 +193,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     One row for each document and item that align; ``score`` is the share of the item's
     words that match, less changed, missing and added ones, and the words that the
     alignment covers are numbered from 0. Null texts hold nothing; repeated documents
-    and items each give their own rows; items of under ``MIN_ITEM_WORDS`` words are not searched.
+    and items each give their own rows; items of under ``MIN_ITEM_WORDS``
+    words are found only where a document holds exactly their words in a row.
     """
     texts = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.where(F.length(item_text_col) > 0).select(

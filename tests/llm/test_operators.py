@@ -188,6 +188,14 @@ def test_an_edited_item_is_found_in_any_number_of_copies(spark, copies):
     assert decontamination.leaked_items(docs, items).count() == copies + 1
 
 
+def test_short_test_items_are_found_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "So: who wrote this play? Who wrote this play!"), (2, "who wrote this long play"),
+                                  (3, "and who wrote"), (4, "this play")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who wrote this play?"), (8, "who wrote this play"), (9, "!")], "item_id long, text string")
+    got = decontamination.leaked_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.score, r.first_word, r.last_word) for r in got) == [(1, 7, 1, 1, 4), (1, 8, 1, 1, 4)]
+
+
 def test_best_labels_equal_all_paths():
     rng = np.random.default_rng(2)
     counts = np.array([3, 0, 5, 1])
