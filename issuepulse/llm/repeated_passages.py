@@ -7,7 +7,8 @@ confirms which of its windows recur elsewhere, and one bit a window goes back.
 
 Each unit then compiles its own recurring phrases into Aho-Corasick automata, again of
 bounded size, and streams its documents through them to locate every occurrence. So no
-automaton grows with the corpus, and no document meets phrases that it can't hold.
+automaton grows with the corpus, and no document meets phrases that it can't hold. Windows
+that follow each other and stand nowhere else in the unit make up one long phrase.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from issuepulse.sources.tables import read_table
 
 WINDOW_WORDS = 13
 UNIT_CHARS = 4_000_000
-# Fingerprints that one task compares at a time, and phrases in one automaton.
+# Fingerprints that one task compares at a time, and words of the phrases in one automaton.
 BUCKET_WINDOWS = 2_000_000
-SHARD_PHRASES = 25_000
+SHARD_WORDS = 400_000
 # Documents without an id count as later than all others.
 NO_ID = 2**63 - 1
 
@@ -60,7 +61,11 @@ def _unpack(sizes: np.ndarray, texts: bytes) -> list[list[bytes]]:
 
 
 class Windows:
-    """The distinct windows of a unit: fingerprint, first place and smallest document id."""
+    """The distinct windows of a unit in order of their first places.
+
+    ``mark`` is a window's fingerprint, ``first_id`` the smallest id of a document that holds
+    it, ``in_several`` whether others do too, and ``once`` whether it occurs only once.
+    """
 
     def __init__(self, ids: np.ndarray, words: list[list[bytes]]):
         counts = np.array([len(w) for w in words])
@@ -78,26 +83,29 @@ class Windows:
             mark = mark * np.uint64(0x9E3779B97F4A7C15) + hashes[place + j]
         mark = mix(mark)
         owner = np.repeat(ids, counts)[place]
-        order = np.lexsort((owner, mark))
+        order = np.lexsort((place, owner, mark))
         mark, owner, place = mark[order], owner[order], place[order]
         new = np.ones(len(mark), dtype=bool)
         new[1:] = mark[1:] != mark[:-1]
         starts = np.flatnonzero(new)
         last = (np.append(starts[1:], len(mark)) - 1)[:len(starts)]
-        self.mark, self.first_id, self.place = mark[starts], owner[starts], place[starts]
-        self.in_several = owner[last] != self.first_id
+        first = starts[np.argsort(place[starts])]
+        last = last[np.argsort(place[starts])]
+        self.mark, self.first_id, self.place = mark[first], owner[first], place[first]
+        self.in_several, self.once = owner[last] != self.first_id, last == first
 
 
 def _fingerprints(n_buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Rows of a unit for each bucket; fingerprints are sorted, so a bucket is a range of them."""
+    """A row of a unit for each bucket, with fingerprints in order of place: ids then repeat and pack well."""
     def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for unit, ids, sizes, texts in zip(batch["unit"], batch["ids"], batch["sizes"], batch["texts"]):
                 found = Windows(ids, _unpack(sizes, texts))
                 bucket = bucket_of(found.mark, n_buckets)
+                order = np.argsort(bucket, kind="stable")
+                bucket, mark, first_id = bucket[order], found.mark[order].view(np.int64), found.first_id[order]
                 edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-                rows = [(int(bucket[a]), unit, found.mark[a:b].view(np.int64), found.first_id[a:b])
-                        for a, b in zip(edges, edges[1:])]
+                rows = [(int(bucket[a]), unit, mark[a:b], first_id[a:b]) for a, b in zip(edges, edges[1:])]
                 yield pd.DataFrame(rows, columns=["bucket", "unit", "marks", "ids"])
     return fingerprints
 
@@ -121,50 +129,58 @@ def _known_earlier(bucket: pd.DataFrame) -> pd.DataFrame:
                          "bits": [np.packbits(part).tobytes() for part in np.split(earlier, ends)]})
 
 
-def locate(phrases: np.ndarray, known_to: np.ndarray, numbers: np.ndarray, ids: np.ndarray,
-           ends: np.ndarray, n_vocabulary: int, shard_phrases: int) -> np.ndarray:
-    """Which words of the documents lie in an occurrence of a phrase that an earlier document holds.
+def locate(windows: Windows, earlier: np.ndarray, ids: np.ndarray, ends: np.ndarray, shard_words: int) -> np.ndarray:
+    """Which words of a unit lie in a phrase that an earlier document holds.
 
-    ``phrases`` are the places of their first words. ``known_to`` is the smallest id that
-    holds a phrase, or less if a document of another unit does; later documents repeat it.
+    ``earlier`` tells for each window whether a smaller id of another unit holds it.
     """
+    recurs = np.flatnonzero(earlier | windows.in_several)
+    place, once = windows.place[recurs], windows.once[recurs]
+    # Documents after this one repeat the phrase.
+    known_to = np.where(earlier, windows.first_id - 1, windows.first_id)[recurs]
+    new = np.ones(len(recurs), dtype=bool)
+    new[1:] = (np.diff(place) != 1) | ~once[1:] | ~once[:-1]
+    first = np.flatnonzero(new)
+    place, known_to = place[first], known_to[first]
+    length = np.diff(first, append=len(recurs)) + WINDOW_WORDS - 1
+
     # A word is two letters from two small alphabets, which keeps the automata's nodes narrow.
-    # No letter is a surrogate: both alphabets lie above them.
-    base = max(2, int(np.ceil(np.sqrt(n_vocabulary))))
-    letters = np.empty(2 * len(numbers), dtype=np.uint32)
-    letters[::2], letters[1::2] = 0x10000 + numbers // base, 0x10000 + base + numbers % base
+    base = max(2, int(np.ceil(np.sqrt(len(windows.vocabulary)))))
+    letters = np.empty(2 * len(windows.numbers), dtype=np.uint32)
+    letters[::2] = 0x10000 + windows.numbers // base
+    letters[1::2] = 0x10000 + base + windows.numbers % base
     text = letters.tobytes().decode("utf-32-le")
-    change = np.zeros(len(numbers) + 1, dtype=np.int64)
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    for shard in range(0, len(phrases), shard_phrases):
+    change = np.zeros(len(windows.numbers) + 1, dtype=np.int64)
+    shard = np.cumsum(length) // shard_words
+    for number in np.unique(shard):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        part = phrases[shard:shard + shard_phrases]
-        for i, at in enumerate(part.tolist()):
-            automaton.add_word(text[2 * at:2 * (at + WINDOW_WORDS)], i)
+        for i in np.flatnonzero(shard == number).tolist():
+            automaton.add_word(text[2 * place[i]:2 * (place[i] + length[i])], i)
         automaton.make_automaton()
-        for doc, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+        for doc, (start, end) in enumerate(zip([0, *ends.tolist()], ends.tolist())):
             if end - start >= WINDOW_WORDS:
                 hits = np.array(list(automaton.iter(text[2 * start:2 * end])), dtype=np.int64).reshape(-1, 2)
-                hits = hits[known_to[shard + hits[:, 1]] < ids[doc]]
-                last = start + hits[:, 0] // 2
-                np.add.at(change, last - WINDOW_WORDS + 1, 1)
-                np.add.at(change, last + 1, -1)
+                hits = hits[known_to[hits[:, 1]] < ids[doc]]
+                after = start + hits[:, 0] // 2 + 1
+                np.add.at(change, after - length[hits[:, 1]], 1)
+                np.add.at(change, after, -1)
     return np.cumsum(change[:-1]) > 0
 
 
-def _remove(shard_phrases: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _remove(n_buckets: int, shard_words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, sizes, texts, known in zip(batch["ids"], batch["sizes"], batch["texts"], batch["known"]):
                 words = _unpack(sizes, texts)
                 found = Windows(ids, words)
-                bits = [] if known is None else sorted((k["bucket"], k["size"], k["bits"]) for k in known)
-                earlier = np.concatenate([np.zeros(0, dtype=bool), *(
-                    np.unpackbits(np.frombuffer(b, dtype=np.uint8), count=n).astype(bool) for _, n, b in bits)])
-                recurs = earlier | found.in_several
-                known_to = np.where(earlier, found.first_id - 1, found.first_id)[recurs]
+                earlier = np.zeros(len(found.mark), dtype=bool)
+                order = np.argsort(bucket_of(found.mark, n_buckets), kind="stable")
+                parts = sorted((k["bucket"], k["size"], k["bits"]) for k in (() if known is None else known))
+                if parts:
+                    earlier[order] = np.concatenate([np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=size)
+                                                     for _, size, bits in parts])
                 ends = np.cumsum([len(w) for w in words])
-                removed = locate(found.place[recurs], known_to, found.numbers, ids, ends, len(found.vocabulary), shard_phrases)
+                removed = locate(found, earlier, ids, ends, shard_words)
                 rows = []
                 for doc, end in enumerate(ends.tolist()):
                     gone = removed[end - len(words[doc]):end]
@@ -178,7 +194,7 @@ def _remove(shard_phrases: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    unit_chars: int = UNIT_CHARS, bucket_windows: int = BUCKET_WINDOWS,
-                   shard_phrases: int = SHARD_PHRASES) -> DataFrame:
+                   shard_words: int = SHARD_WORDS) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` of every document, without what earlier documents hold.
 
     A word is a run of characters other than ASCII white space. Every word inside a window of
@@ -199,7 +215,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = marks.groupBy("bucket").applyInPandas(_known_earlier, "unit long, bucket long, size int, bits binary")
     known = known.groupBy("unit").agg(F.collect_list(F.struct("bucket", "size", "bits")).alias("known"))
     return units.join(known, "unit", "left").select("ids", "sizes", "texts", "known").mapInPandas(
-        _remove(shard_phrases), "doc_id long, n_words long, n_removed long, text string")
+        _remove(n_buckets, shard_words), "doc_id long, n_words long, n_removed long, text string")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ COMPONENTS = 32
 SMALLEST_SHARE = 1e-12
 # Eigenvalues closer than this share of the largest entry count as equal.
 SMALLEST_GAP = 1e-12
-NODES = 8
+NODES, PASSES = 8, 12
 EIGENVALUES_AT_ONCE = 12
 
 
@@ -65,15 +65,19 @@ def eigenvalues_below(shift: float, diagonal: np.ndarray, beside: np.ndarray) ->
     return below
 
 
-def contour_eigenvectors(a: np.ndarray, low: float, high: float, count: int) -> np.ndarray:
-    """Orthonormal vectors that span the ``count`` eigenvectors with eigenvalues in ``low`` to ``high``."""
+def contour_eigenvectors(a: np.ndarray, low: float, high: float, count: int) -> np.ndarray | None:
+    """The ``count`` unit eigenvectors with eigenvalues in ``low`` to ``high``.
+
+    None if they don't emerge in a few passes, because others lie too close to the interval's
+    ends for its width.
+    """
     n = len(a)
     centre, radius = (low + high) / 2, (high - low) / 2
     points, weights = np.polynomial.legendre.leggauss(NODES)
     angle = np.pi * (points + 1) / 2
     size = min(n, count + max(4, count // 2))
     vectors = np.random.default_rng(n).standard_normal((n, size))
-    for _ in range(40):
+    for _ in range(PASSES):
         projected = np.zeros_like(vectors)
         for t, w in zip(angle, weights):
             turn = radius * np.exp(1j * t)
@@ -86,7 +90,7 @@ def contour_eigenvectors(a: np.ndarray, low: float, high: float, count: int) ->
         found = (values >= low) & (values <= high) & (error <= 1e-14 * n * np.abs(values).max())
         if found.sum() == count:
             return vectors[:, found]
-    raise ArithmeticError(f"{count} eigenvalues lie in the interval, {found.sum()} were found")
+    return None
 
 
 def main_components(covariance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +125,20 @@ def main_components(covariance: np.ndarray, most: int) -> tuple[np.ndarray, np.n
 
     least = last_with(1, 0.0, top) * SMALLEST_SHARE
     wanted = min(most, above(least))
-    found, high = [], top
-    while (have := sum(v.shape[1] for v in found)) < wanted:
-        low = gap(min(have + EIGENVALUES_AT_ONCE, wanted), high)
-        found.append(contour_eigenvectors(a, low, high, above(low) - above(high)))
-        high = low
+    found, low, high = [], None, top
+    while (have := above(high)) < wanted:
+        low = low or gap(min(have + EIGENVALUES_AT_ONCE, wanted), high)
+        vectors = contour_eigenvectors(a, low, high, above(low) - have)
+        if vectors is not None:
+            found.append(vectors)
+            low, high = None, low
+        elif above((low + high) / 2) == have:  # the upper half is empty
+            high = (low + high) / 2
+        else:
+            narrower = gap(above((low + high) / 2), high)
+            if narrower <= low:
+                raise ArithmeticError(f"{above(low) - have} eigenvalues lie too close together to part them")
+            low = narrower
     basis = np.linalg.qr(np.hstack(found))[0]
     values, inner = np.linalg.eigh(basis.T @ a @ basis)
     order = np.argsort(-values)[:most]

@@ -45,13 +45,13 @@ def without_repeats(rows):
     return out
 
 
-@pytest.mark.parametrize("unit_chars, shard, bucket", [(4_000_000, 25_000, 2_000_000), (300, 7, 500)])
+@pytest.mark.parametrize("unit_chars, shard, bucket", [(4_000_000, 400_000, 2_000_000), (300, 50, 500)])
 def test_repeated_passages_equal_brute_force(spark, unit_chars, shard, bucket):
     """Also with tiny units, automata and buckets, so that passages cross all of them."""
     rows = passages()
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("unit", F.lit("extra"))
     got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in repeated_passages.remove_repeats(
-        docs, unit_chars=unit_chars, shard_phrases=shard, bucket_windows=bucket).collect()}
+        docs, unit_chars=unit_chars, shard_words=shard, bucket_windows=bucket).collect()}
     assert got == without_repeats(rows)
     assert sum(n for _, n, _ in got.values()) > 1000
 
@@ -108,7 +108,7 @@ def test_equal_vectors_have_no_components(spark):
 def test_contour_integration_finds_every_eigenvector(size, wanted):
     draw = np.random.default_rng(size)
     basis = np.linalg.qr(draw.standard_normal((size, size)))[0]
-    for values in (np.linspace(1, 90, size), np.repeat([7.0, 2.0], [size // 2, size - size // 2]), np.arange(size) // 2 * 1.0):
+    for values in (np.linspace(1, 90, size), np.append(400.0, np.linspace(48, 68, size - 1)), np.repeat([7.0, 2.0], [size // 2, size - size // 2]), np.arange(size) // 2 * 1.0):
         matrix = (basis * values) @ basis.T
         matrix = (matrix + matrix.T) / 2
         expected = np.sort(values[values > 0])[::-1][:wanted]
