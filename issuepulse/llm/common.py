@@ -75,6 +75,22 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
+def hash_limit(most: int, rows: int) -> int | None:
+    """The 64-bit hash below which about ``most`` of ``rows`` rows lie; None if all may be taken.
+
+    Hashes are spread evenly over all 64-bit integers, so this holds for any number of rows.
+    """
+    return min(int(-2**63 + most / rows * 2**64), 2**63 - 1) if rows > most else None
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def labelled_sample(docs: DataFrame, text_col: str, label: Column, max_rows: int,
                     keep: Column, order: Column) -> list[tuple[str, object]]:
     """At most about ``max_rows`` (text, label) rows to fit a model on.
@@ -83,10 +99,9 @@ def labelled_sample(docs: DataFrame, text_col: str, label: Column, max_rows: int
     same sample; the share to take follows from the number of labelled rows.
     """
     rows = docs.where(keep & label.isNotNull() & F.col(text_col).isNotNull())
-    total = rows.count()
-    if total > max_rows:
-        share = int(max_rows / total * 1_000_000)
-        rows = rows.where(F.pmod(F.xxhash64(order), F.lit(1_000_000)) < share)
+    limit = hash_limit(max_rows, rows.count())
+    if limit is not None:
+        rows = rows.where(F.xxhash64(order) < limit)
     return _collected(rows, text_col, label, order)
 
 
@@ -103,8 +118,7 @@ def sample_of_each_label(docs: DataFrame, text_col: str, label: Column, max_rows
     for i, n in enumerate(sorted(counts.values())):
         most = max(left // (len(counts) - i), LEAST_OF_LABEL)
         left -= min(n, most)
-    # Hashes are spread evenly over all 64-bit integers.
-    limits = {name: int(-2**63 + most / n * 2**64) for name, n in counts.items() if n > most}
+    limits = {name: hash_limit(most, n) for name, n in counts.items() if n > most}
     if limits:
         limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[label]
         rows = rows.where(limit.isNull() | (F.xxhash64(order) < limit))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import mix, saved, text_slices, word_hashes
+from issuepulse.llm.common import free_name, mix, saved, text_slices, word_hashes
 from issuepulse.sources.tables import read_table
 
 SEED_WORDS = 4
@@ -217,8 +217,9 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame, text_col: str = "text")
     key = F.xxhash64(text_col)
     leaks = leaked_items(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), benchmark)
     # Saved, so that Spark knows its size before it plans the join.
-    keys = saved(leaks.select(F.col("doc_id").alias("leak_key")).distinct(), "leaking_texts")
-    return docs.join(keys, key == F.col("leak_key"), "left_anti")
+    name = free_name(docs, "leak_key")
+    keys = saved(leaks.select(F.col("doc_id").alias(name)).distinct(), "leaking_texts")
+    return docs.join(keys, key == F.col(name), "left_anti")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

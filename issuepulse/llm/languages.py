@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from issuepulse.llm.common import held_out, mix, sample_of_each_label, text_slices
 from issuepulse.sources.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs for numbers, such as fractions and circled digits, count as part of words in
+# regular expressions, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+# What texts are labelled when there is no language to learn.
+UNKNOWN = "und"
 BUCKETS = 1 << 16
 NGRAMS = (1, 2, 3, 4)
 SWITCH_PENALTY = 12.0
@@ -73,7 +78,7 @@ class LanguageModel:
     """Scores of words in each language, learned from texts of one language each."""
 
     def __init__(self, samples: list[tuple[str, str]]):
-        self.languages = sorted({label for _, label in samples})
+        self.languages = sorted({label for _, label in samples}) or [UNKNOWN]
         n = len(self.languages)
         grams, scripts = np.zeros((n, BUCKETS)), np.zeros((n, len(SCRIPT_NAMES)))
         for i, language in enumerate(self.languages):
@@ -167,13 +172,18 @@ def language_spans(text: Column | str, model: LanguageModel) -> Column:
 
 def fit_languages(docs: DataFrame, keep: Column, max_documents: int = TRAINING_DOCUMENTS, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from about ``max_documents`` labelled documents where ``keep`` holds, of every language."""
+    """Learn from about ``max_documents`` labelled documents where ``keep`` holds, of every language.
+
+    Without any, the model knows only the language ``und``.
+    """
     return LanguageModel(sample_of_each_label(docs, text_col, F.col(lang_col), max_documents, keep, F.col(id_col)))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main language of every document: that of most letters, and their share as score.
 
+    Of languages with as many letters, the last in code-point order is taken. Texts without
+    letters are ``und`` with score 0, as are all texts' languages if no row has one to learn.
     A quarter of the documents, chosen by id, is held out of the learning.
     """
     docs = read_table(spark, tables_dir, "documents")
@@ -189,5 +199,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = F.array_max(letters)
     total = F.aggregate("spans", F.lit(0), lambda n, s: n + s["letters"])
     return spans.select(
-        "doc_id", "held_out", F.when(total > 0, top["lang"]).otherwise("und").alias("lang_pred"),
+        "doc_id", "held_out", F.when(total > 0, top["lang"]).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(total > 0, top["letters"] / total).otherwise(0.0).alias("score"), F.size("spans").alias("n_spans"))

@@ -31,8 +31,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 WORD = re.compile(WORD_PATTERN)
 DOCS_PER_BUCKET = 1000
-# numpy draws hypergeometric counts only below this total; above it the spread of a
-# draw is under a ten-thousandth and the expected counts are used.
+# numpy draws hypergeometric counts only below this total.
 LARGEST_DRAW = 10**9
 
 
@@ -87,6 +86,26 @@ def permuted(position: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def draw_part(counts: np.ndarray, size: int, draw: np.random.Generator) -> np.ndarray:
+    """How many of each kind are among ``size`` things drawn from ``counts`` without replacement.
+
+    Above ``LARGEST_DRAW`` a kind's number is a normal deviate of the same mean and variance,
+    rounded, which at that size is as good as the exact distribution.
+    """
+    if counts.sum() < LARGEST_DRAW:
+        return draw.multivariate_hypergeometric(counts, size, method="marginals")
+    drawn, left = np.zeros_like(counts), int(counts.sum())
+    for i, count in enumerate(counts.tolist()):
+        if left == 0:
+            break
+        share = count / left
+        spread = math.sqrt(size * share * (1 - share) * (left - size) / max(left - 1, 1))
+        number = round(size * share + spread * draw.standard_normal())
+        drawn[i] = min(max(number, size - (left - count), 0), count, size)
+        left, size = left - count, size - int(drawn[i])
+    return drawn
+
+
 def shard_slots(shard: int, n_shards: int, shard_size: int, totals: np.ndarray,
                 seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The sources' slot counts in one shard, and their counts in all shards before it.
@@ -100,12 +119,7 @@ def shard_slots(shard: int, n_shards: int, shard_size: int, totals: np.ndarray,
     while high - low > 1:
         middle = (low + high) // 2
         n_left = min(int(counts.sum()), (middle - low) * shard_size)
-        if counts.sum() < LARGEST_DRAW:
-            draw = np.random.default_rng([seed, low, high])
-            left = draw.multivariate_hypergeometric(counts, n_left, method="marginals")
-        else:
-            edges = np.cumsum(counts).astype(object) * n_left // int(counts.sum())
-            left = np.diff(edges.astype(np.int64), prepend=0)
+        left = draw_part(counts, n_left, np.random.default_rng([seed, low, high]))
         if shard < middle:
             high, counts = middle, left
         else:

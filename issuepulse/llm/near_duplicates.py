@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import mix, saved, text_slices, word_hashes
+from issuepulse.llm.common import free_name, mix, saved, text_slices, word_hashes
 from issuepulse.llm.components import connected_components
 from issuepulse.sources.tables import read_table
 
@@ -165,8 +165,14 @@ def _groups_that_meet(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(a[x], b[y]), "b": np.maximum(a[x], b[y])}).drop_duplicates()
 
 
-def _pairs(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _through_one_hub(links: DataFrame) -> DataFrame:
+    """Links of texts ``a`` to hubs ``b``, with one link a text and the rest as links between hubs.
+
+    A text's hubs are at most two a band. What is connected stays so, but a large group
+    keeps about one link a text.
+    """
+    first = links.withColumn("first", F.min("b").over(Window.partitionBy("a")))
+    return first.select("a", F.col("first").alias("b")).union(first.where("b <> first").select("b", "first")).distinct()
 
 
 def text_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -181,13 +187,14 @@ def text_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
     density = shared.groupBy("text_key").agg(F.sum("n").alias("density"))
     hubs = shared.join(density, "text_key").groupBy("band").agg(
         F.max(F.struct("density", "text_key"))["text_key"].alias("densest"),
-        F.min(F.struct(F.xxhash64("band", "text_key").alias("h"), "text_key"))["text_key"].alias("other"))
-    pairs = (shared.join(hubs, "band").select("text_key", F.explode(F.array("densest", "other")).alias("hub"))
-             .where("text_key <> hub").select(*_pairs(F.col("text_key"), F.col("hub"))).distinct())
+        F.min(F.struct(F.xxhash64("text_key").alias("h"), "text_key"))["text_key"].alias("other"))
+    # Both hubs go by the text alone, so bands of the same texts mostly have the same hubs.
+    pairs = (shared.join(hubs, "band").select(F.col("text_key").alias("a"), F.explode(F.array("densest", "other")).alias("b"))
+             .where("a <> b").distinct())
     wanted = shared.select("text_key").distinct()
     sets = saved(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
                  .mapInPandas(_shingle_sets, "text_key long, shingles array<int>"), "near_copy_shingles")
-    links = saved(_verified(pairs, sets), "near_copy_links")
+    links = saved(_through_one_hub(_verified(pairs, sets)), "near_copy_links")
     groups = connected_components(links)
     # Bands that still hold several groups. Those with the same densest text are taken
     # together, as they hold much the same texts.
@@ -234,18 +241,19 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Documents with a null or empty text all stay. Of rows equal in id and text one stays.
     """
     groups = text_groups(docs, text_col)
+    row_key, row_no = free_name(docs, "row_key"), free_name(docs, "row_no")
     key = text_key(F.col(text_col)).alias("near_copy_key")
     members = (docs.select(F.col(id_col).alias("near_copy_id"), key).where("near_copy_key is not null")
                .join(groups.withColumnRenamed("text_key", "near_copy_key"), "near_copy_key", "left"))
     first = F.min(F.struct(F.isnull("near_copy_id").alias("no_id"), "near_copy_id", "near_copy_key")).alias("first")
     kept = saved(members.groupBy(F.coalesce("component", "near_copy_key").alias("label")).agg(first)
                  .select("first.near_copy_id", "first.near_copy_key"), "near_copy_kept")
-    same = Window.partitionBy("row_key", F.col(id_col)).orderBy(F.lit(0))
-    keyed = docs.withColumn("row_key", key)
-    chosen = keyed.join(kept, (F.col("row_key") == F.col("near_copy_key"))
-                        & F.col(id_col).eqNullSafe(F.col("near_copy_id")), "left_semi")
-    chosen = chosen.withColumn("row_no", F.row_number().over(same)).where("row_no = 1")
-    return chosen.select(*docs.columns).union(keyed.where("row_key is null").select(*docs.columns))
+    same = Window.partitionBy(row_key, F.col(id_col)).orderBy(F.lit(0))
+    keyed = docs.withColumn(row_key, key)
+    chosen = keyed.join(kept, (F.col(row_key) == kept["near_copy_key"])
+                        & F.col(id_col).eqNullSafe(kept["near_copy_id"]), "left_semi")
+    chosen = chosen.withColumn(row_no, F.row_number().over(same)).where(F.col(row_no) == 1)
+    return chosen.select(*docs.columns).union(keyed.where(F.col(row_key).isNull()).select(*docs.columns))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

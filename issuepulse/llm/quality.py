@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import held_out, text_slices
+from issuepulse.llm.common import hash_limit, held_out, text_slices
 from issuepulse.llm.languages import code_points
 from issuepulse.sources.tables import read_table
 
@@ -80,6 +80,8 @@ class BoostedTrees:
 
     def __init__(self, x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.15,
                  bins: int = 64, smoothing: float = 2.0, least_rows: int = 8):
+        if not len(y):  # nothing to learn from: every text is as likely good as not
+            trees, x, y = 0, np.zeros((1, 1)), np.array([0.5])
         n, m = x.shape
         edges = [np.unique(np.quantile(x[:, f], np.linspace(0, 1, bins + 1)[1:-1])) for f in range(m)]
         binned = np.stack([np.searchsorted(edges[f], x[:, f], "left") for f in range(m)])
@@ -149,11 +151,14 @@ def _scores(model: BoostedTrees) -> Callable[[Iterator[pd.Series]], Iterator[pd.
 
 def fit_quality(labelled: DataFrame, label_col: str, max_documents: int = TRAINING_DOCUMENTS,
                 id_col: str = "doc_id", text_col: str = "text") -> BoostedTrees:
-    """Learn a 0 or 1 label from at most about ``max_documents`` documents, taken by hash of their id."""
+    """Learn a 0 or 1 label from at most about ``max_documents`` documents, taken by hash of their id.
+
+    Without labelled documents the model scores every text 0.5.
+    """
     rows = labelled.where(F.col(label_col).isNotNull())
-    share = max_documents / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    limit = hash_limit(max_documents, rows.count())
+    if limit is not None:
+        rows = rows.where(F.xxhash64(id_col) < limit)
     picked = rows.select(F.xxhash64(id_col).alias("h"), F.col(label_col).cast("double").alias("y"),
                          F.pandas_udf(_statistics, "array<double>")(text_col).alias("x")).collect()
     picked.sort(key=lambda r: (r.h, r.y, r.x))
@@ -170,6 +175,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     out = held_out("doc_id", 3, 1)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.where(~out).join(labels, "doc_id"), "quality")
+    model = fit_quality(docs.where(~out).select("doc_id", "text").join(labels, "doc_id"), "quality")
     scored = docs.select("doc_id", out.alias("held_out"), quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

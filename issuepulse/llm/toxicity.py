@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import held_out, labelled_sample
+from issuepulse.llm.common import held_out, labelled_sample, text_slices
 from issuepulse.llm.near_duplicates import prob_min_hash, weighted_shingles
 from issuepulse.sources.tables import read_table
 
@@ -30,7 +30,7 @@ SHORTEST_TERM, SHORTEST_MISSPELLED = 4, 5
 # of how much more frequent it is in toxic ones.
 LEAST_EVIDENCE = 20.0
 WINDOW_CHARS = 60
-CACHED_WORDS = 300_000
+CACHED_WORDS, CACHED_STATES = 50_000, 20_000
 QUOTES = re.compile(r"[\"“”„«»‘’]")
 # Words that report what someone else said, in the four languages of the corpus.
 REPORTING = re.compile(
@@ -58,6 +58,10 @@ class TermAutomaton:
                     self.term.append("")
                 node = self.children[node][c]
             self.term[node] = term
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without states: rare words would add more and more of them."""
         self.states: list[dict[int, int]] = []
         self.numbers: dict[frozenset, int] = {}
         self.moves: list[dict[str, int]] = []
@@ -96,6 +100,8 @@ class TermAutomaton:
 
         Misspelled terms keep their first letter.
         """
+        if len(self.states) > CACHED_STATES:
+            self._forget()
         state, close = self.start, ""
         for c in word:
             state = self.moves[state].get(c, -1) if c in self.moves[state] else self._move(state, c)
@@ -110,8 +116,11 @@ class TermAutomaton:
 
 def without_copies(texts: list[str], registers: int = 16) -> list[str]:
     """``texts`` without near copies of earlier ones, which would count the same evidence again."""
-    text, shingle, count = weighted_shingles(texts)
-    sketches = prob_min_hash(text, shingle, np.ones(len(text)), len(texts), registers)
+    sketches = np.zeros((0, registers), dtype=np.uint64)
+    for part in text_slices(texts):
+        text, shingle, _ = weighted_shingles(texts[part])
+        sketch = prob_min_hash(text, shingle, np.ones(len(text)), len(texts[part]), registers)
+        sketches = np.concatenate([sketches, sketch])
     first: dict[tuple[int, int], int] = {}
     kept = []
     for i, sketch in enumerate(sketches.tolist()):
