@@ -1,8 +1,8 @@
 """Feed-page decoding rules as Spark expressions.
 
 A landed page body is JSON whose ``airsResult`` field is itself a JSON string
-``{"result": {"<section code>": [item, ...]}}``. Sections and items are first read
-as their JSON text, so a fault in one leaves the others readable. Items become
+``{"result": {"<section code>": [item, ...]}}``. Each layer is parsed once, and sections
+and items are taken from it as values. Items become
 string maps, which keeps a missing key apart from a key holding JSON null, and
 keeps numbers as their text, so ``serviceTime`` given as a number or as a digit
 string reads the same.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false"}
+from issuepulse.functions.jsonfns import json_value, part, text_part
 
 # Keys an item inside its slot must carry (their values may be null).
 REQUIRED_KEYS = ["articleId", "title", "summary", "officeId"]
@@ -24,20 +24,10 @@ MAX_MILLIS = 9_000_000_000_000_000
 BASE_URL = "https://news.example.com/article/"
 
 
-def _only_record(text: Column, record: str) -> Column:
-    """``text`` read as one JSON record, else null.
-
-    As the only element of a list, text after the record makes the list invalid.
-    """
-    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{record}>", STRICT)
-    return F.when(F.size(records) == 1, records[0])
-
-
 def decoded_body(body: Column) -> Column:
-    """``struct<result, ok>``: the JSON text of each section, and whether both layers are JSON."""
-    inner = _only_record(_only_record(body, "struct<airsResult: string>")["airsResult"],
-                         "struct<result: map<string, string>>")
-    return F.struct(inner["result"].alias("result"), inner.isNotNull().alias("ok"))
+    """``struct<result, ok>``: the value of each section, and whether both layers are JSON."""
+    inner = json_value(text_part(json_value(body), "$.airsResult"))
+    return F.struct(part(inner, "$.result", "map<string, variant>").alias("result"), inner.isNotNull().alias("ok"))
 
 
 def section_items(result: Column, code: Column) -> Column:
@@ -45,16 +35,16 @@ def section_items(result: Column, code: Column) -> Column:
 
     An element that is not an object gives a null item.
     """
-    texts = F.from_json(F.try_element_at(result, code.cast("string")), "array<string>", STRICT)
-    return F.transform(texts, _item)
+    items = part(F.try_element_at(result, code.cast("string")), "$", "array<variant>")
+    return F.transform(items, _item)
 
 
-def _item(text: Column) -> Column:
-    item = F.from_json(text, "map<string, string>", STRICT)
+def _item(value: Column) -> Column:
+    item = part(value, "$", "map<string, string>")
     # Only a number may be negative: a minus sign in a string is not a digit.
-    number = F.from_json(text, "struct<serviceTime: bigint>", STRICT)["serviceTime"]
-    signed_text = F.coalesce(F.try_element_at(item, F.lit("serviceTime")).startswith("-") & number.isNull(), F.lit(False))
-    return F.when(signed_text, F.map_filter(item, lambda k, v: k != "serviceTime")).otherwise(item)
+    signed_text = F.try_element_at(item, F.lit("serviceTime")).startswith("-") & text_part(value, "$.serviceTime").isNotNull()
+    return F.when(F.coalesce(signed_text, F.lit(False)),
+                  F.map_filter(item, lambda k, v: k != "serviceTime")).otherwise(item)
 
 
 def item_value(item: Column, key: str) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuepulse.functions.jsonfns import json_value, part, text_part
 from issuepulse.functions.text import normalise_query
 
 # The fixed anchor query every keyword is compared with.
@@ -24,17 +25,11 @@ def parse_trend_responses(responses: DataFrame) -> DataFrame:
     last one, and the ``ratio`` of its first data point. Null when the body is
     null or not JSON, no title matches, ``data`` is empty or has no ratio.
     """
-    def items(value: Column, path: str) -> Column:
-        return F.try_variant_get(value, path, "array<variant>")
-
-    # As the only element of a list, text after the body makes it invalid.
-    records = items(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$")
-    is_json = F.coalesce(F.size(records) == 1, F.lit(False))
-    results = items(F.try_element_at(records, F.lit(1)), "$.results")
-    matching = F.filter(results, lambda r: F.try_variant_get(r, "$.title", "string") == F.col("category"))
+    value = json_value(F.col("body"))
+    matching = F.filter(part(value, "$.results", "array<variant>"), lambda r: text_part(r, "$.title") == F.col("category"))
     last = F.try_element_at(matching, F.lit(-1))
-    ratio = F.try_variant_get(F.try_element_at(items(last, "$.data"), F.lit(1)), "$.ratio", "double")
-    return responses.select("*", F.when(is_json, ratio).alias("ratio"), is_json.alias("is_json"))
+    first_point = F.try_element_at(part(last, "$.data", "array<variant>"), F.lit(1))
+    return responses.select("*", part(first_point, "$.ratio", "double").alias("ratio"), value.isNotNull().alias("is_json"))
 
 
 def keywords_to_score(keywords: DataFrame) -> DataFrame:

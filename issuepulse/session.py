@@ -44,11 +44,12 @@ def build_session(app_name: str = "issuepulse", master: str | None = None,
 
 
 def apply_session_settings(spark: SparkSession) -> None:
-    """Pin the runtime settings the jobs depend on: UTC instants and batches of bounded memory.
+    """Pin the runtime settings the jobs depend on: UTC instants, JSON with repeated keys and batches of bounded memory.
 
     Batches of rows for Python functions end at a size in bytes, whatever the length of the texts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PYTHON_BATCH_BYTES)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 from issuepulse.operators.ingest import earliest_landings, check_pages, lenient_split, strict_batch
+from issuepulse.operators.trends import parse_trend_responses
 from issuepulse.sources.schemas import CATEGORIES, FEED_PAGES
 
 UTC = dt.timezone.utc
@@ -70,6 +71,42 @@ def test_page_reasons_in_order(spark):
     }
 
 
+def test_only_whole_json_values_of_the_right_kind_count(spark):
+    good = [item(END_MS)]
+    inner = json.dumps({"result": {"100": good}})
+    entries = [
+        ("text_after_body", body(good) + "] x"),
+        ("brace_after_body", body(good) + "} x"),
+        ("text_after_inner", json.dumps({"airsResult": inner + "] x"})),
+        ("brace_after_inner", json.dumps({"airsResult": inner + "} x"})),
+        ("two_values", body(good) + "," + body(good)),
+        ("blank", ""),
+        ("inner_is_object", json.dumps({"airsResult": json.loads(inner)})),
+        ("list_as_text", json.dumps({"airsResult": json.dumps({"result": {"100": json.dumps(good)}})})),
+        ("item_as_text", body([json.dumps(good[0])])),
+        ("item_is_list", body([good])),
+        ("repeated_key", '{"status": 1, ' + body(good)[1:]),
+        ("space_around", "\n " + body(good) + " \n"),
+        ("minus_text", body([item("-5")])),
+        ("minus_number", body([item(-5)])),
+    ]
+    not_json = dict.fromkeys(["text_after_body", "brace_after_body", "text_after_inner", "brace_after_inner",
+                              "two_values", "blank", "inner_is_object"], "body_not_json")
+    assert reasons(spark, entries) == not_json | {
+        "list_as_text": "section_missing", "item_as_text": "bad_service_time", "item_is_list": "bad_service_time",
+        "minus_text": "bad_service_time", "repeated_key": None, "space_around": None, "minus_number": None}
+
+
+def test_trend_answers_are_whole_json_values(spark):
+    good = '{"results": [{"title": "정치", "data": [{"ratio": 12.5}]}]}'
+    bodies = {"good": good, "rest": good + "] x", "brace": good + "} x", "cut": good[:-2], "blank": "",
+              "repeated_key": '{"results": 1, ' + good[1:], "title_is_no_text": good.replace('"정치"', "[1]")}
+    rows = spark.createDataFrame([("정치", k, b) for k, b in bodies.items()], "category string, keyword string, body string")
+    found = {r.keyword: (r.ratio, r.is_json) for r in parse_trend_responses(rows).collect()}
+    assert found == {"good": (12.5, True), "repeated_key": (12.5, True), "title_is_no_text": (None, True),
+                     **dict.fromkeys(["rest", "brace", "cut", "blank"], (None, False))}
+
+
 def test_accepted_rows_and_nulls(spark):
     entries = [("p", body([item(END_MS, title=None, articleId="x", officeId="001")]))]
     row = strict_batch(check_pages(pages(spark, entries)), categories(spark)).first()
