@@ -20,6 +20,7 @@ from issuepulse.functions.text import strip_tags, title_words
 from issuepulse.functions.timefns import DAY, DEFAULT_AS_OF, RECENT, to_instant
 from issuepulse.operators.analyser import analyser_tokenizer, particle_nouns
 from issuepulse.operators.keywords import nest_keywords, rank_counts, word_counts
+from issuepulse.operators.nouns import compound_nouns, learned_nouns
 from issuepulse.operators.sliding import sliding_word_counts
 from issuepulse.operators.tokens import explode_topic_tokens, lexicon_nouns, stopword_set
 from issuepulse.operators.windows import daily_weighted, recency_weight, recency_weighted, trailing_rows
@@ -183,13 +184,32 @@ def noun_counts(weighted: DataFrame, lexicon: DataFrame, keys: Sequence[str] = (
 
 
 def frequent_nouns(spark: SparkSession, tables_dir: str,
-                   as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20) -> DataFrame:
-    """The board over nouns: longest lexicon prefix, else one particle stripped."""
+                   as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20,
+                   lexicon: DataFrame | None = None) -> DataFrame:
+    """The board over nouns: longest lexicon prefix, else one particle stripped.
+
+    ``lexicon`` takes the place of the stored one, for example that of ``noun_lexicon_learned``.
+    """
     weighted = recency_weighted(read_table(spark, tables_dir, "news"), as_of)
-    counts = noun_counts(weighted, read_table(spark, tables_dir, "noun_lexicon"))
+    counts = noun_counts(weighted, lexicon or read_table(spark, tables_dir, "noun_lexicon"))
     return rank_counts(counts, top)
 
 
+def compound_noun_board(news: DataFrame, lexicon: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF,
+                        top: int = 20) -> DataFrame:
+    """The board over every noun inside the headlines' words, also where words run together."""
+    words = word_counts(recency_weighted(news, as_of), term_col="run")
+    counts = (compound_nouns(words, ("category", "counts"), lexicon)
+              .select("category", "counts", F.explode("nouns").alias("keyword"))
+              .groupBy("category", "keyword").agg(F.sum("counts").cast("long").alias("counts")))
+    return rank_counts(counts, top)
+
+
+def noun_lexicon_learned(spark: SparkSession, tables_dir: str, min_particles: int = 3) -> DataFrame:
+    """Nouns learned from all stored headlines, by the particles that follow them."""
+    return learned_nouns(read_table(spark, tables_dir, "news"), min_particles)
+
+
 def frequent_nouns_daily(spark: SparkSession, tables_dir: str,
                          first: dt.datetime | str = "2026-03-02T00:00:00",
                          last: dt.datetime | str = "2026-03-31T00:00:00",
