@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuepulse.functions.text import strip_tags, title_words
-from issuepulse.functions.timefns import DAY, DEFAULT_AS_OF, RECENT, to_instant
+from issuepulse.functions.timefns import DAY, DEFAULT_AS_OF, RECENT, to_instant, ts_lit
 from issuepulse.operators.analyser import analyser_tokenizer, particle_nouns
 from issuepulse.operators.keywords import nest_keywords, rank_counts, word_counts
 from issuepulse.operators.nouns import compound_nouns, learned_nouns
@@ -141,6 +141,34 @@ def frequent_words_hourly(spark: SparkSession, tables_dir: str,
                            dt.timedelta(hours=1), top)
 
 
+def period_word_boards(spark: SparkSession, tables_dir: str, first: dt.date | str = "2026-03-01",
+                       last: dt.date | str = "2026-03-31", top: int = 20) -> DataFrame:
+    """``(period_start, period_end, category, rank, keyword, counts)`` for all periods of whole days.
+
+    Periods start and end at midnights from ``first`` to ``last``; every article counts once.
+    Words are counted once a day. A word's running total then gives its count in every period,
+    and each task passes on only the top of each board, so no board's words are shuffled.
+    """
+    first_day, last_day = (F.unix_date(F.lit(str(d)).cast("date")) for d in (first, last))
+    day = F.unix_date(F.to_date("article_written_at"))
+    t = F.col("article_written_at")
+    news = read_table(spark, tables_dir, "news").where((t >= ts_lit(to_instant(str(first)))) & (t < ts_lit(to_instant(str(last)))))
+    daily = (news.select("category", (day - first_day).alias("day"), F.explode(title_words("title")).alias("keyword"))
+             .groupBy("category", "keyword", "day").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("category", "keyword").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day")))
+    # Element i is the word's count before day i.
+    total = F.aggregate(
+        F.sequence(F.lit(0), last_day - first_day - 1), F.array(F.lit(0).cast("long")),
+        lambda sums, d: F.concat(sums, F.array(F.element_at(sums, -1) + F.coalesce(F.try_element_at("by_day", d), F.lit(0).cast("long")))))
+    starts = daily.select("category", "keyword", total.alias("total")).select(
+        "category", "keyword", "total", F.explode(F.sequence(F.lit(0), F.size("total") - 2)).alias("a"))
+    counts = starts.select("category", "keyword", "total", "a", F.explode(F.sequence(F.col("a") + 1, F.size("total") - 1)).alias("b")).select(
+        "category", "keyword", "a", "b", (F.get("total", "b") - F.get("total", "a")).alias("counts")).where("counts > 0")
+    board = rank_counts(counts, top, keys=("a", "b", "category"))
+    midnight = [F.timestamp_seconds((first_day + F.col(c)) * F.lit(86_400)) for c in ("a", "b")]
+    return board.select(midnight[0].alias("period_start"), midnight[1].alias("period_end"), "category", "rank", "keyword", "counts")
+
+
 def keyword_board_spans(spark: SparkSession, tables_dir: str,
                         first: dt.datetime | str = "2026-03-01T01:00:00",
                         last: dt.datetime | str = "2026-03-31T00:00:00",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from issuepulse.functions.timefns import DEFAULT_AS_OF
 from issuepulse.operators.tfidf import VOCAB_SIZE, TermRule, TfidfModel
 from issuepulse.operators.tokens import analysed_terms, explode_topic_tokens, lexicon_terms, stopword_set
+from issuepulse.operators.stored_topics import topic_threads
 from issuepulse.operators.topics import TopicFit, topic_keyword_scores, topic_top_terms
 from issuepulse.operators.windows import daily_weighted, weighted_documents
 from issuepulse.session import shared_folder
@@ -137,6 +138,17 @@ def topic_keywords_nouns(spark: SparkSession, tables_dir: str,
     return topic_keyword_scores(fit_topics(spark, model, seed).topic_terms())
 
 
+def topic_threads_daily(spark: SparkSession, tables_dir: str,
+                        first: dt.datetime | str = "2026-03-02T00:00:00",
+                        last: dt.datetime | str = "2026-03-31T00:00:00", seed: int = 7) -> DataFrame:
+    """``(as_of, category, thread, topic, likeness, first_as_of, days, terms)`` at each midnight.
+
+    A topic that lasts keeps its number, ``thread``, from day to day; see ``topic_threads``.
+    """
+    model = daily_tfidf_model(spark, tables_dir, first, last)
+    return topic_threads(fit_topics(spark, model, seed).topic_terms())
+
+
 def topic_keywords_daily(spark: SparkSession, tables_dir: str,
                          first: dt.datetime | str = "2026-03-02T00:00:00",
                          last: dt.datetime | str = "2026-03-31T00:00:00",
