@@ -70,21 +70,24 @@ def daily_search_volume(search_log: DataFrame, targets: DataFrame | None = None)
     return events.groupBy("day", "query").agg(F.countDistinct("search_id").alias("searches"))
 
 
-def anchor_relative(scored: DataFrame, search_log: DataFrame, anchor: str = ANCHOR,
-                    keyword_col: str = "keyword", day_col: str = "day") -> DataFrame:
+def anchor_relative(scored: DataFrame, search_log: DataFrame | None, anchor: str = ANCHOR,
+                    keyword_col: str = "keyword", day_col: str = "day", counted: DataFrame | None = None) -> DataFrame:
     """``scored`` plus ``volume, anchor_volume, score, ratio`` for each keyword and day.
 
     ``score = 100 * volume / max(volume, anchor_volume)`` and
     ``ratio = volume / anchor_volume``; both are null when the anchor has no
     searches that day. A keyword never searched has volume 0. Keywords and the
-    anchor are counted together, in one pass over the log.
+    anchor are counted together, in one pass over the log, unless ``counted`` already holds
+    the searches, ``(day, query, searches)``.
     """
     keyed = scored.withColumn("_query", normalise_query(keyword_col))
     anchor_query = normalise_query(F.lit(anchor))
     targets = (keyed.select(F.col(day_col).alias("day"), F.explode(F.array("_query", anchor_query)).alias("query"))
                .where("day is not null and query is not null").distinct())
     of_day = Window.partitionBy("day")
-    volumes = (targets.join(daily_search_volume(search_log, targets), ["day", "query"], "left")
+    if counted is None:
+        counted = daily_search_volume(search_log, targets)
+    volumes = (targets.join(counted, ["day", "query"], "left")
                .select(F.col("day").alias("_day"), F.col("query").alias("_target"), F.col("searches").alias("_volume"),
                        F.max(F.when(F.col("query") == anchor_query, F.col("searches"))).over(of_day).alias("_anchor")))
     joined = keyed.join(volumes, (F.col(day_col) == F.col("_day")) & (F.col("_query") == F.col("_target")), "left")
