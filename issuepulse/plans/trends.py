@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuepulse.functions.timefns import DEFAULT_AS_OF, to_instant
+from issuepulse.operators.bridges import bridged_scores
 from issuepulse.operators.trends import (ANCHOR, anchor_relative, daily_search_volume,
                                          keywords_to_score, parse_trend_responses, trend_ratios)
 from issuepulse.plans.boards import frequent_nouns_daily, frequent_words, frequent_words_daily
 from issuepulse.plans.topics import daily_tfidf_model, topic_keywords
-from issuepulse.session import run_folder
+from issuepulse.session import run_folder, shared_folder
 from issuepulse.sources.sinks import write_table
 from issuepulse.sources.tables import read_table
 
@@ -59,6 +60,16 @@ def keyword_anchor_scores(spark: SparkSession, tables_dir: str, anchor: str = AN
     return anchor_relative(keywords, read_table(spark, tables_dir, "search_log"), anchor)
 
 
+def keyword_scores_bridged(spark: SparkSession, tables_dir: str, anchor: str = ANCHOR) -> DataFrame:
+    """``(category, day, keyword, volume, anchor_volume, bridges, error, score, ratio)``.
+
+    Like ``keyword_anchor_scores``, with scores also on days when nobody searched for the anchor.
+    """
+    shared_folder(spark)
+    keywords = keywords_to_score(read_table(spark, tables_dir, "keywords"))
+    return bridged_scores(keywords, read_table(spark, tables_dir, "search_log"), anchor)
+
+
 def trend_score_comparison(spark: SparkSession, tables_dir: str, anchor: str = ANCHOR) -> DataFrame:
     """``(category, day, keyword, service_ratio, log_score, difference)``."""
     keys = ["category", "day", "keyword"]
