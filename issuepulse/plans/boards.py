@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from issuepulse.functions.text import strip_tags, title_words
 from issuepulse.functions.timefns import DAY, DEFAULT_AS_OF, RECENT, to_instant, ts_lit
 from issuepulse.operators.analyser import analyser_tokenizer, particle_nouns
+from issuepulse.operators.common import top_k
 from issuepulse.operators.keywords import nest_keywords, rank_counts, word_counts
 from issuepulse.operators.nouns import compound_nouns, learned_nouns
 from issuepulse.operators.sliding import sliding_word_counts
@@ -100,6 +101,51 @@ def keyword_articles(spark: SparkSession, tables_dir: str,
             .select("category", "rank", "keyword", "url", "version.title", "version.article_written_at"))
 
 
+def keyword_article_hours(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
+                          top: int = 20) -> DataFrame:
+    """``(category, rank, keyword, hour, articles)``: how many articles each hour brought to a board word.
+
+    Every board word has a row for each of the 24 hours before ``as_of``, also those without articles.
+    """
+    as_of = to_instant(as_of)
+    hours_ago = F.floor((F.unix_micros(F.lit(as_of)) - 1 - F.unix_micros("article_written_at")) / 3_600_000_000)
+    counts = keyword_articles(spark, tables_dir, as_of, top).groupBy("category", "rank", "keyword").agg(
+        *[F.count_if(hours_ago == h).alias(f"h{h}") for h in range(24)])
+    hours = F.array(*[F.struct(F.lit(as_of - dt.timedelta(hours=h + 1)).alias("hour"), F.col(f"h{h}").alias("articles"))
+                      for h in range(24)])
+    return counts.select("category", "rank", "keyword", F.explode(hours).alias("h")).select(
+        "category", "rank", "keyword", "h.hour", "h.articles")
+
+
+def rising_nouns_daily(spark: SparkSession, tables_dir: str, first: dt.date | str = "2026-03-09",
+                       last: dt.date | str = "2026-03-31", top: int = 20) -> DataFrame:
+    """``(as_of, category, rank, keyword, today, before, score)``: nouns in far more articles than usual.
+
+    ``today`` counts the articles of the day before the midnight ``as_of``, ``before`` those of
+    the seven days before that. ``score`` is the rise over the daily average, in units of the
+    spread that chance alone would give.
+    """
+    first_day, last_day = (F.unix_date(F.lit(str(d)).cast("date")) for d in (first, last))
+    day = F.unix_date(F.to_date("article_written_at"))
+    words = (read_table(spark, tables_dir, "news").where((day >= first_day - 8) & (day < last_day))
+             .select("category", "url", day.alias("day"), F.explode(F.array_distinct(title_words("title"))).alias("run")))
+    nouns = lexicon_nouns(words.select("run").distinct(), (), read_table(spark, tables_dir, "noun_lexicon"))
+    days = words.join(nouns, "run").groupBy("category", "noun", "url").agg(F.collect_set("day").alias("days"))
+    # The midnights for which an article is of the day, or of the seven days before it.
+    earlier = F.array_distinct(F.flatten(F.transform("days", lambda d: F.sequence(d + 2, d + 8))))
+    counted = F.concat(F.transform("days", lambda d: F.struct((d + 1).alias("end"), F.lit(1).alias("new"))),
+                       F.transform(earlier, lambda d: F.struct(d.alias("end"), F.lit(0).alias("new"))))
+    counts = (days.select("category", F.col("noun").alias("keyword"), F.explode(counted).alias("c"))
+              .where((F.col("c.end") >= first_day) & (F.col("c.end") <= last_day))
+              .groupBy(F.col("c.end").alias("end"), "category", "keyword")
+              .agg(F.sum("c.new").alias("today"), F.sum(1 - F.col("c.new")).alias("before")).where("today > 0"))
+    usual = F.col("before") / 7
+    scored = counts.withColumn("score", F.round((F.col("today") - usual) / F.sqrt(usual + 1), 6))
+    ranked = top_k(scored, ["end", "category"], [F.desc("score"), F.asc("keyword")], top)
+    return ranked.select(F.timestamp_seconds(F.col("end") * F.lit(86_400)).alias("as_of"), "category", "rank", "keyword",
+                         "today", "before", "score")
+
+
 def frequent_words_hour_boost(spark: SparkSession, tables_dir: str,
                               as_of: dt.datetime | str = DEFAULT_AS_OF, top: int = 20,
                               category: str = POLITICS) -> DataFrame:

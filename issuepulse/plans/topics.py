@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuepulse.functions.timefns import DEFAULT_AS_OF
@@ -138,6 +138,21 @@ def topic_keywords_nouns(spark: SparkSession, tables_dir: str,
     return topic_keyword_scores(fit_topics(spark, model, seed).topic_terms())
 
 
+def topic_keyword_spans(spark: SparkSession, tables_dir: str,
+                        first: dt.datetime | str = "2026-03-02T00:00:00",
+                        last: dt.datetime | str = "2026-03-31T00:00:00", seed: int = 7) -> DataFrame:
+    """``(category, keyword, first_as_of, last_as_of, days, best_rank, peak_score)``.
+
+    One row for each unbroken run of days on which a word is a topic keyword of its category.
+    """
+    daily = topic_keywords_daily(spark, tables_dir, first, last, seed)
+    # Within a run the day and the position grow together, so their difference is constant.
+    position = F.row_number().over(Window.partitionBy("category", "keyword").orderBy("as_of"))
+    return (daily.withColumn("_run", F.unix_date(F.to_date("as_of")) - position).groupBy("category", "keyword", "_run")
+            .agg(F.min("as_of").alias("first_as_of"), F.max("as_of").alias("last_as_of"), F.count(F.lit(1)).alias("days"),
+                 F.min("rank").alias("best_rank"), F.max("score").alias("peak_score")).drop("_run"))
+
+
 def topic_threads_daily(spark: SparkSession, tables_dir: str,
                         first: dt.datetime | str = "2026-03-02T00:00:00",
                         last: dt.datetime | str = "2026-03-31T00:00:00", seed: int = 7) -> DataFrame:
