@@ -31,4 +31,9 @@ LABELLED_PAGES = [
     <div class="advert advertisement ads">Cheap hotels near you</div>
     <section id="comments"><ol><li>First to write here</li></ol></section>
     <footer class="site-footer">Terms of use</footer></body>""",
+    """<body><div class="top"><a>Start</a></div><div class="entry" main><h1>A bridge for walkers</h1>
+    <p>The new bridge is for walkers only and leads to the island park.</p><p>It opens on the first warm weekend.</p></div>
+    <div class="outbrain taboola">From around the web: ten tricks for a tidy garden</div>
+    <div class="widget">Weather today: sunny with some clouds</div>
+    <div id="disqus_thread"><p>I will walk there every day</p></div><div class="responses">What about bicycles then</div></body>""",
 ]

@@ -27,12 +27,15 @@ PARTS = re.compile(
     r"(?:[^>]*/>|.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][\w:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
+IDS = re.compile(r"""\bid\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 # Tags that tell by themselves that an element is around the main text. Others, such as lists
 # and sections, hold text of either kind, so only the names of such elements count.
 AROUND_TAGS = frozenset("aside footer form header nav".split())
+# Blocks of running text. Inside the main text their names say what they are about, not what they are for.
+TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # An element that weighs less than this is not part of the main text; one that weighs more
 # than its opposite holds main text.
 AROUND = -1.0
@@ -80,14 +83,42 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     return {name: math.log((inside[name] + 1) / (outside[name] + 1)) - usual for name in {*inside, *outside}}
 
 
+def _wrapping_forms(parts: list[tuple[str, object, object]]) -> set[int]:
+    """Forms that hold over half of the page's words: such a form is there for the whole page."""
+    total, open_, found = 0, [], {}
+    for at, (kind, value, _) in enumerate(parts):
+        if kind == "text":
+            total += len(value.split())
+        elif value == "form" and kind == "open":
+            open_.append((at, total))
+        elif value == "form" and open_:
+            start, before = open_.pop()
+            found[start] = total - before
+    found.update({start: total - before for start, before in open_})
+    return {start for start, words in found.items() if 2 * words > total}
+
+
+def _telling_names(tag: str, names: list[str], attributes: str, weights: dict[str, float], inside: int) -> list[str]:
+    """The names that tell what an element is for. In the main text, an id has to consist of known names."""
+    if not inside:
+        return names
+    if tag in TEXT_TAGS:
+        return []
+    ids = [w for found in IDS.findall(attributes) for w in re.findall(r"[a-z]+", "".join(found).lower())]
+    return names if all(f".{w}" in weights for w in ids) else [n for n in names if n[1:] not in ids]
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The main text, one line for each block; empty if the page has none."""
     stack: list[tuple[str, bool, bool]] = []
+    opened: dict[str, int] = defaultdict(int)  # open elements of each tag
+    parts = list(_elements(page))
+    wrapping = _wrapping_forms(parts)
     around = inside = links = 0  # open elements that are not main text, that hold it, and links
     texts: list[list[str]] = [[]]  # of each block
     costs = [0.0]  # of the tag before each block
     plain, linked = [0], [0]  # words of each block, and its pieces of link text if it has no other text
-    for kind, value, attributes in _elements(page):
+    for number, (kind, value, attributes) in enumerate(parts):
         if kind == "text":
             if not around:
                 text = html.unescape(value)
@@ -102,18 +133,21 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             texts[-1].append(" ")
         cost = 0.0 if around else LANDMARK_COST if value in LANDMARKS else TAG_COST
         if kind == "open" and value not in EMPTY:
-            tag, *names = _names(value, attributes, any(t in LANDMARKS for t, _, _ in stack))
-            weight = sum(weights.get(n, 0.0) for n in ([tag] if tag in AROUND_TAGS else []) + names)
+            tag, *names = _names(value, attributes, any(opened[t] for t in LANDMARKS))
+            names = _telling_names(value, names, attributes, weights, inside)
+            weight = sum(weights.get(n, 0.0) for n in ([tag] if tag in AROUND_TAGS and number not in wrapping else []) + names)
             block = value not in INLINE and value not in ("html", "body")
             aside = block and value not in LANDMARKS and weight < AROUND
             main = block and (value in LANDMARKS or weight > -AROUND)
             if not around and not aside:  # what is left out can't cost more
                 cost += min(weight, 0.0)
             stack.append((value, aside, main))
+            opened[value] += 1
             around, inside, links = around + aside, inside + main, links + (value == "a")
-        elif kind == "close" and any(t == value for t, _, _ in stack):
+        elif kind == "close" and opened[value]:
             while True:
                 tag, aside, main = stack.pop()
+                opened[tag] -= 1
                 around, inside, links = around - aside, inside - main, links - (tag == "a")
                 if tag == value:
                     break
