@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 from issuepulse.llm.common import held_out, mix, sample_of_each_label, text_slices
 from issuepulse.sources.tables import read_table
 
-# Signs for numbers, such as fractions and circled digits, count as part of words in
-# regular expressions, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 # What texts are labelled when there is no language to learn.
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -44,6 +41,11 @@ SCRIPT_STARTS = np.array([start for _, start in SCRIPTS])
 SCRIPT_NUMBERS = np.array([SCRIPT_NAMES.index(name) for name, _ in SCRIPTS])
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case runs of letters. Runs of number signs alone, such as fractions, aren't words."""
+    return [w for w in LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
@@ -83,7 +85,7 @@ class LanguageModel:
         grams, scripts = np.zeros((n, BUCKETS)), np.zeros((n, len(SCRIPT_NAMES)))
         for i, language in enumerate(self.languages):
             for part in text_slices(texts := [t for t, label in samples if label == language]):
-                words = [w for t in texts[part] for w in LETTERS.findall(t.lower())]
+                words = [w for t in texts[part] for w in words_of(t)]
                 if words:
                     grams[i] += np.bincount(word_ngrams(words)[1], minlength=BUCKETS)
                     scripts[i] += np.bincount(word_scripts(words), minlength=len(SCRIPT_NAMES))
@@ -136,7 +138,7 @@ def _spans(model: LanguageModel) -> Callable[[Iterator[pd.Series]], Iterator[pd.
         for texts in batches:
             texts, out = texts.fillna(""), []
             for part in text_slices(texts):
-                found = [LETTERS.findall(t.lower()) for t in texts.iloc[part]]
+                found = [words_of(t) for t in texts.iloc[part]]
                 counts = np.array([len(w) for w in found])
                 words = np.empty(int(counts.sum()), dtype=object)
                 words[:] = [w for of_text in found for w in of_text]
