@@ -9,7 +9,6 @@ these about when no news arrives. So a window costs its changes, not a day of co
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 
 from issuepulse.functions.text import title_words
 from issuepulse.functions.timefns import DAY, RECENT, SLOT
-from issuepulse.session import run_folder
+from issuepulse.session import run_folder, use_rocksdb_state
 from issuepulse.streaming.news_streams import LATENESS, _finish, _run_to_files
 from issuepulse.streaming.sources import stream_table
 
@@ -147,4 +146,6 @@ def keyword_board_changes_stream(spark: SparkSession, tables_dir: str, out_dir:
     """
     out = out_dir or run_folder(spark, "keyword_board_changes_stream")
     news = stream_table(spark, tables_dir, "news").where(F.col("article_written_at").isNotNull())
-    return _finish(spark, _run_to_files(board_changes(news), out, trigger), out, COLUMNS)
+    with use_rocksdb_state(spark):
+        query = _run_to_files(board_changes(news), out, trigger)
+    return _finish(spark, query, out, COLUMNS)
