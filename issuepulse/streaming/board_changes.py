@@ -9,10 +9,12 @@ these about when no news arrives. So a window costs its changes, not a day of co
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle,
@@ -24,6 +26,9 @@ from issuepulse.session import run_folder, use_rocksdb_state
 from issuepulse.streaming.news_streams import LATENESS, _finish, _run_to_files
 from issuepulse.streaming.sources import stream_table
 
+# The state's Python processes get the board by value: they need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHANGES = "window_end timestamp, category string, keyword string, rank int, counts long, previous_rank int"
 STATE = "words array<string>, counts array<long>, ends array<long>, of_word array<long>, amounts array<long>"
 COLUMNS = ["window_end", "category", "keyword", "rank", "counts", "previous_rank"]
