@@ -7,13 +7,13 @@ documents that the step before it kept; all but the last return the columns of d
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import saved
 from issuepulse.llm.decontamination import drop_leaking
 from issuepulse.llm.mixing import mix_sources
 from issuepulse.llm.near_duplicates import drop_copies
 from issuepulse.llm.secrets import redact_secrets
 from issuepulse.llm.toxicity import fit_toxicity, toxicity_score
 from issuepulse.sources.tables import read_table
+from issuepulse.session import saved
 
 REJECTED_TOXICITY = 0.7
 

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: saved steps, batches, word hashes, splits."""
+"""Helpers shared by the corpus operators: batches, word hashes, splits."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuepulse.session import run_folder
-
 WORD = re.compile(r"\w+")
 # Texts are handled in slices of about this many characters, which bounds a
 # task's memory whatever the batch size and the length of the documents.
@@ -20,17 +18,6 @@ SLICE_CHARS = 1_500_000
 LEAST_OF_LABEL = 20
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Cuts the lineage at data that survives lost executors, and lets several
-    later steps read what was computed once.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_slices(texts: Sequence[str], max_chars: int = SLICE_CHARS) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of about ``max_chars`` characters each."""
     start = size = 0

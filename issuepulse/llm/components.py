@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import saved
+from issuepulse.session import saved
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import free_name, mix, saved, text_slices, word_hashes
+from issuepulse.llm.common import free_name, mix, text_slices, word_hashes
 from issuepulse.sources.tables import read_table
+from issuepulse.session import saved
 
 SEED_WORDS = 4
 # Share of an item's words that must align, net of changed, missing and added words.

@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import mix, saved
+from issuepulse.llm.common import mix
 from issuepulse.sources.tables import read_table
+from issuepulse.session import saved
 
 # A word is a run of characters other than space, tab, line feed, vertical tab,
 # form feed and carriage return.

@@ -22,9 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import free_name, mix, saved, text_slices, word_hashes
+from issuepulse.llm.common import free_name, mix, text_slices, word_hashes
 from issuepulse.llm.components import connected_components
 from issuepulse.sources.tables import read_table
+from issuepulse.session import saved
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8

@@ -23,8 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import mix, saved, text_slices
+from issuepulse.llm.common import mix, text_slices
 from issuepulse.sources.tables import read_table
+from issuepulse.session import saved
 
 WINDOW_WORDS = 13
 UNIT_CHARS = 4_000_000

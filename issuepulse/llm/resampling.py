@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import saved
 from issuepulse.sources.tables import read_table
+from issuepulse.session import saved
 
 BUCKETS = 10_000
 LONGEST_RUN = 3

@@ -18,9 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuepulse.llm.common import saved
 from issuepulse.llm.components import connected_components
 from issuepulse.sources.tables import read_table
+from issuepulse.session import saved
 
 MIN_COSINE = 0.93
 # Vectors that the codebooks and the reach of a search are fitted on, at most.
