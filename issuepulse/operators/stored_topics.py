@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuepulse.operators.tokens import explode_topic_tokens
-from issuepulse.operators.topics import PRIOR, document_chunks, topic_top_terms
+from issuepulse.operators.topics import PRIOR, document_chunks, document_entries, topic_top_terms
 from issuepulse.operators.variational import stored_mixtures
 
 # Two topics are the same issue if the cosine of their term weights is at least this.
@@ -35,7 +35,7 @@ def headline_topics(titles: DataFrame, stopwords: DataFrame | None, topic_weight
     counts = tokens.join(terms, ["category", "term"]).groupBy("category", "title", "term_index").agg(
         F.count(F.lit(1)).cast("double").alias("tfidf")).withColumn("doc_weight", F.lit(1))
     shares = stored_mixtures(prior)("terms", "values", "lengths", "topics", F.size("numbers"))
-    known = (document_chunks(counts, ["category"]).join(table, "category")
+    known = (document_chunks(document_entries(counts, ["category"]), ["category"]).join(table, "category")
              .select("category", F.explode(F.arrays_zip("titles", shares.alias("shares"))).alias("d"))
              .select("category", "d.titles", "d.shares"))
     rows = (titles.select("category", "title").join(table.select("category", "numbers"), "category")
