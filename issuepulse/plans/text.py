@@ -17,9 +17,14 @@ from issuepulse.operators.tokens import (explode_runs, explode_topic_tokens, lex
 from issuepulse.sources.tables import read_table
 
 
+# A task works on about this many headlines, so its memory doesn't grow with the table.
+TITLES_PER_TASK = 50_000
+
+
 def distinct_titles(news: DataFrame) -> DataFrame:
-    """Each non-null title once."""
-    return news.select("title").where(F.col("title").isNotNull()).distinct()
+    """Each non-null title once, dealt by title over tasks of bounded size."""
+    tasks = news.count() // TITLES_PER_TASK + 1
+    return news.select("title").where(F.col("title").isNotNull()).repartition(tasks, "title").distinct()
 
 
 def title_tag_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
