@@ -4,8 +4,8 @@ A board at window end ``E`` counts rows with ``E - window <= t < E`` and
 boosts rows with ``t >= E - recent``. For ends every ``slide``, time is cut
 into panes of ``gcd(window, slide, recent)``: every row of a pane has the same
 weight in every window holding the pane. Words are counted once per pane
-(with a map-side partial aggregation), and only those pane counts are fanned
-out to the ``window / slide`` windows that hold them.
+(with a map-side partial aggregation). A word's count in the sliding window is the
+running sum of its changes, three for each pane, however many windows hold the pane.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuepulse.functions.text import title_words
@@ -47,27 +47,38 @@ def fan_out_panes(panes: DataFrame, first_end_us: int | None, last_end_us: int |
                   recent: dt.timedelta = RECENT, boost: int = 3) -> DataFrame:
     """``(window_end, category, keyword, counts)`` from pane counts.
 
-    Each pane goes to the windows holding it (``end`` a multiple of ``slide``
+    Each pane counts in the windows holding it (``end`` a multiple of ``slide``
     with ``pane + pane_len <= end <= pane + window``), limited to ends in
     ``[first_end_us, last_end_us]`` when given; a pane within ``recent`` of an
     end counts ``boost`` times there.
     """
     slide_us, window_us, recent_us = _micros(slide), _micros(window), _micros(recent)
-    lo = (F.col("pane") + F.lit(pane + slide_us - 1)) - F.pmod(
-        F.col("pane") + F.lit(pane + slide_us - 1), F.lit(slide_us))
-    hi = (F.col("pane") + F.lit(window_us)) - F.pmod(F.col("pane") + F.lit(window_us), F.lit(slide_us))
+
+    def last_end(t: Column) -> Column:
+        return t - F.pmod(t, F.lit(slide_us))
+
+    lo = last_end(F.col("pane") + F.lit(pane + slide_us - 1))
+    hi = last_end(F.col("pane") + F.lit(window_us))
     if first_end_us is not None:
         lo = F.greatest(F.lit(first_end_us), lo)
+    ends = (lo <= hi) if last_end_us is None else (lo <= hi) & (lo <= F.lit(last_end_us))
+    # A word's count changes where a pane enters, where it stops being recent and where it leaves.
+    not_recent = F.greatest(lo, last_end(F.col("pane") + F.lit(recent_us)) + slide_us)
+    steps = F.array(F.struct(lo.alias("end_us"), (F.col("n") * boost).alias("change")),
+                    F.struct(not_recent.alias("end_us"), (F.col("n") * (1 - boost)).alias("change")),
+                    F.struct((hi + slide_us).alias("end_us"), (-F.col("n")).alias("change")))
+    word = ["category", "keyword"]
+    changes = (panes.where(ends).repartition(*word).select(*word, F.inline(steps))
+               .groupBy(*word, "end_us").agg(F.sum("change").alias("change")).where("change != 0"))
+    order = Window.partitionBy(*word).orderBy("end_us")
+    until = F.lead("end_us").over(order) - slide_us
     if last_end_us is not None:
-        hi = F.least(F.lit(last_end_us), hi)
-    fanned = (panes.where(lo <= hi)
-              .select("category", "keyword", "n", "pane",
-                      F.explode(F.sequence(lo, hi, F.lit(slide_us))).alias("end_us")))
-    weight = F.when(F.col("pane") >= F.col("end_us") - F.lit(recent_us), F.lit(boost)).otherwise(1)
-    return (fanned.groupBy("end_us", "category", "keyword")
-            .agg(F.sum(F.col("n") * weight).cast("long").alias("counts"))
-            .select(F.timestamp_micros("end_us").alias("window_end"), "category", "keyword",
-                    "counts"))
+        until = F.least(until, F.lit(last_end_us))
+    counted = changes.select(*word, "end_us", until.alias("until"), F.sum("change").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long").alias("counts"))
+    return (counted.where((F.col("counts") > 0) & (F.col("end_us") <= F.col("until")))
+            .select(F.explode(F.sequence("end_us", "until", F.lit(slide_us))).alias("end_us"), *word, "counts")
+            .select(F.timestamp_micros("end_us").alias("window_end"), *word, "counts"))
 
 
 def pane_length(window: dt.timedelta, slide: dt.timedelta, recent: dt.timedelta) -> int:
