@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from issuepulse.operators import topics
 from issuepulse.operators.tfidf import TfidfModel
-from issuepulse.operators.variational import exp_digamma
+from issuepulse.operators.variational import digamma
 from issuepulse.plans import topics as jobs
 from issuepulse.session import shared_folder
 from issuepulse.sources.schemas import NEWS
@@ -42,7 +42,7 @@ def test_a_days_documents_are_dealt_over_tasks_of_bounded_size(spark, monkeypatc
     assert max(docs) <= 100
 
 
-def test_exp_digamma():
+def test_digamma():
     # Known values: digamma(1) is minus Euler's constant, and digamma(1/2) is that less 2 ln 2.
-    known = np.exp([-np.euler_gamma, -np.euler_gamma - 2 * np.log(2)])
-    assert exp_digamma(np.array([1.0, 0.5])) == pytest.approx(known, rel=1e-8)
+    known = [-np.euler_gamma, -np.euler_gamma - 2 * np.log(2)]
+    assert digamma(np.array([1.0, 0.5])) == pytest.approx(known, rel=1e-8)
